@@ -181,7 +181,7 @@ def known_banks_only(spark: SparkSession, folder: str) -> DataFrame:
 def _landed_bronze(spark: SparkSession, folder: str, name: str) -> str:
     """Land the folder's Bronze table as the lake's JSON Bronze layer; returns the lake root."""
     root = session.work_folder(spark, name)
-    lake.write_bronze(_bronze(spark, folder), lake.layer_path(root, "bronze"), mode="overwrite")
+    lake.write_bronze(_bronze(spark, folder), lake.layer_path(root, "bronze"), load="landed")
     return root
 
 

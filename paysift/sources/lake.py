@@ -35,19 +35,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 # --- Bronze -----------------------------------------------------------------
 
-def write_bronze(df: DataFrame, path: str, mode: str = "append",
+def write_bronze(df: DataFrame, path: str, load: str = "landed",
                  max_records_per_file: int = rules.CHUNK_SIZE) -> None:
-    """Write transactions as JSON lines under year=/month=/day= folders.
-
-    `df` must carry the 20 transaction fields and the year, month, day columns.  A
-    rebalance lets adaptive execution split a hot day into several writers and
-    merge small ones, and files hold at most `max_records_per_file` rows.
+    """Write transactions as JSON lines under year=/month=/day=/load=<load> folders.
+
+    `df` must carry the 20 transaction fields and the year, month, day columns.  Each
+    writer (a stream batch, a backfill, a landing) owns its `load` folders, and dynamic
+    partition overwrite replaces exactly those: a retried batch replaces its own files
+    and never touches another load's.  A rebalance lets adaptive execution split a hot
+    day into several writers and merge small ones; files hold at most
+    `max_records_per_file` rows.
     """
     (df.select(*BRONZE_COLUMNS)
+     .withColumn("load", F.lit(load))
      .hint("rebalance", *LANDING_COLUMNS)
-     .write.mode(mode)
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*LANDING_COLUMNS)
+     .partitionBy(*LANDING_COLUMNS, "load")
      .json(path))
 
 
@@ -95,3 +100,54 @@ def transaction_columns(df: DataFrame) -> DataFrame:
 def landing_columns_from(ts_col: str):
     """year, month and day of a timestamp column (UTC session)."""
     return {"year": F.year(ts_col), "month": F.month(ts_col), "day": F.dayofmonth(ts_col)}
+
+
+# --- Ingest sinks ---------------------------------------------------------------
+
+DEAD_LETTER_COLUMNS = ["message_id", "batch_id", "received_at", "transaction_type", "body", "route", "reason"]
+
+
+def write_by_load(df: DataFrame, path: str, load: str, fmt: str = "parquet") -> None:
+    """Write a table partitioned by `load`, replacing only this load's folder."""
+    (df.withColumn("load", F.lit(load))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load").format(fmt).save(path))
+
+
+def write_dead_letters(df: DataFrame, path: str, load: str) -> None:
+    """Unprocessable and invalid deliveries as JSON lines, bodies exactly as received."""
+    write_by_load(df.select(*DEAD_LETTER_COLUMNS), path, load, fmt="json")
+
+
+def scan_dead_letters(spark: SparkSession, path: str) -> DataFrame:
+    schema = ("message_id bigint, batch_id bigint, received_at timestamp, transaction_type string, "
+              "body string, route string, reason string")
+    return spark.read.schema(schema).json(path).select(*DEAD_LETTER_COLUMNS)
+
+
+ALERT_SCHEMA = ("transaction_id string, message_id bigint, received_at timestamp, "
+                "fraud_reason string, payload string")
+
+
+def write_fraud_alerts(df: DataFrame, root: str, load: str) -> None:
+    """Flagged payloads as JSON lines under yyyy/MM/dd/<load> of the UTC arrival date.
+
+    The folder names are plain dates, which a partitioned write cannot produce, so one
+    write runs per arrival date present in `df` (a stream batch spans a day or two).
+    """
+    alerts = df.select("transaction_id", "message_id", "received_at", "fraud_reason",
+                       F.col("body").alias("payload"),
+                       F.date_format("received_at", "yyyy/MM/dd").alias("_day"))
+    days = [r[0] for r in alerts.select("_day").distinct().collect()]
+    for day in sorted(days):
+        (alerts.filter(F.col("_day") == day).drop("_day")
+         .write.mode("overwrite").json(f"{root.rstrip('/')}/{day}/{load}"))
+
+
+def scan_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Read every alert back; arrival_date comes from the yyyy/MM/dd folder it sits in."""
+    path = F.col("_metadata.file_path")
+    day = F.regexp_extract(path, r"/(\d{4}/\d{2}/\d{2})/[^/]+/[^/]+$", 1)
+    return (spark.read.schema(ALERT_SCHEMA).option("recursiveFileLookup", "true").json(root)
+            .select("transaction_id", "message_id", F.to_date(day, "yyyy/MM/dd").alias("arrival_date"),
+                    "fraud_reason", "payload"))
