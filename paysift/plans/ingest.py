@@ -154,16 +154,20 @@ def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Land clean deliveries beside Bronze, rebuild Silver, replace Gold; rows per table."""
     session.prepare(spark)
     root = session.work_folder(spark, "refresh")
-    for _ in range(2):  # a second identical run must leave every table unchanged
-        lake.write_bronze(tables.read_bronze_events(spark, folder), lake.layer_path(root, "bronze"), load="landed")
-        run_replay(spark, folder, root)
-        silver_path = lake.layer_path(root, "silver")
-        silver = ops_silver(spark, lake.layer_path(root, "bronze"))
-        lake.write_silver(silver, silver_path, mode="overwrite")
-        lake_jobs.run_silver_to_gold(spark, silver_path, root)
+    refresh_lake(spark, folder, root)
     return lake_table_counts(spark, root)
 
 
+def refresh_lake(spark: SparkSession, folder: str, root: str) -> None:
+    """One refresh into `root`; every step replaces its own output, so a rerun changes nothing."""
+    lake.write_bronze(tables.read_bronze_events(spark, folder), lake.layer_path(root, "bronze"), load="landed")
+    run_replay(spark, folder, root)
+    silver_path = lake.layer_path(root, "silver")
+    silver = ops_silver(spark, lake.layer_path(root, "bronze"))
+    lake.write_silver(silver, silver_path, mode="overwrite")
+    lake_jobs.run_silver_to_gold(spark, silver_path, root)
+
+
 def ops_silver(spark: SparkSession, bronze_path: str) -> DataFrame:
     from paysift.operators.silver import bronze_to_silver
     return bronze_to_silver(lake.scan_bronze(spark, bronze_path))

@@ -15,12 +15,39 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC and make sure a checkpoint folder is set."""
+    """Pin the session zone to UTC, make sure a checkpoint folder is set, ship the package."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     checkpoint_root(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the Pandas state functions).
+
+    Zips the installed package once per Spark application and adds it with addPyFile,
+    the programmatic form of --py-files; Spark distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="paysift-pkg-"), "paysift.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder: the session's setting, else a new local temp folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
