@@ -6,7 +6,7 @@ transaction key to find each transaction's first valid delivery, and the velocit
 operator's bucketed shuffle on the sender.
 """
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from paysift import rules
 from paysift.functions.money import money, scaled_sum
@@ -45,45 +45,40 @@ def fraud_reason(velocity: Column, flag: Column, threshold: int = rules.VELOCITY
             .when(flag == F.lit(True), F.lit("Fraud flag set by simulator")))
 
 
-def first_valid_deliveries(valid: DataFrame) -> DataFrame:
-    """Mark each valid delivery as its transaction's first (`_rank` 1) or a later copy, and count copies.
+def rank_valid_deliveries(d: DataFrame) -> DataFrame:
+    """Add `_rank`: 1 for each transaction's first valid delivery, 2 for later copies, null otherwise.
 
-    The first is the earliest received_at, then the lowest message_id.  It is found by
-    a grouped min with map-side partial aggregation and joined back on the transaction
-    key, so a transaction delivered very many times is pre-aggregated before the
-    shuffle, and adaptive execution can split its join partition if it is skewed.
+    The first is the earliest received_at, then the lowest message_id.  Rejected
+    deliveries travel under a key of their own, so the plan stays one linear pass.
     """
     order = ["received_at", "message_id", "batch_id", "body", "transaction_type"]
-    keyed = valid.withColumn("_tkey", dedup_key())
-    firsts = (keyed.groupBy("_tkey")
-              .agg(F.min(F.struct(*order)).alias("_first"), F.count(F.lit(1)).alias("copies")))
-    is_first = F.struct(*[F.col(c) for c in order]) == F.col("_first")
-    return (keyed.join(firsts, "_tkey")
-            .withColumn("_rank", F.when(is_first, F.lit(1)).otherwise(F.lit(2)))
-            .drop("_first"))
+    valid = F.col("route").isNull()
+    own = F.concat(F.lit("\u0001"), F.monotonically_increasing_id().cast("string"))
+    w = Window.partitionBy("_tkey").orderBy(*order)
+    return (d.withColumn("_tkey", F.when(valid, dedup_key()).otherwise(own))
+            .withColumn("_rank", F.when(valid, F.least(F.row_number().over(w), F.lit(2))))
+            .drop("_tkey"))
 
 
 def route_deliveries(messages: DataFrame, seconds: int = rules.VELOCITY_WINDOW_SECONDS,
                      threshold: int = rules.VELOCITY_THRESHOLD) -> DataFrame:
     """Every delivery with its route, reason and (for fraud and clean) sender velocity.
 
-    Keeps the typed payload, body and fraud_reason for the sinks.
+    Keeps the typed payload, body and fraud_reason for the sinks.  One scan and three
+    shuffles: identical deliveries, the transaction key, and the sender's time buckets.
     """
-    d = checked_deliveries(messages)
-    rejected = (d.filter(F.col("route").isNotNull())
-                .withColumn("reason", F.when(F.col("route") == "invalid", F.col("reject_reason"))
-                            .otherwise(error_reason())))
-    valid = first_valid_deliveries(d.filter(F.col("route").isNull()))
-    dups = (valid.filter(F.col("_rank") > 1)
-            .withColumn("route", F.lit("duplicate")).withColumn("reason", F.lit(None).cast("string")))
-    events = velocity_counts(valid.filter(F.col("_rank") == 1), "sender_upi_id", "received_at",
-                             "message_id", seconds)
+    ranked = rank_valid_deliveries(checked_deliveries(messages))
+    is_event = F.col("_rank") == 1
+    scored = velocity_counts(ranked, "sender_upi_id", "received_at", "message_id", seconds, counted=is_event)
     reason = fraud_reason(F.col("velocity_count"), F.col("is_fraud"), threshold)
-    scored = (events.withColumn("fraud_reason", reason)
-              .withColumn("route", F.when(F.col("fraud_reason").isNotNull(), "fraud").otherwise("clean"))
-              .withColumn("reason", F.col("fraud_reason")))
-    out = scored.unionByName(dups, allowMissingColumns=True).unionByName(rejected, allowMissingColumns=True)
-    return out.drop("_tkey")
+    return (scored.withColumn("fraud_reason", F.when(is_event, reason))
+            .withColumn("route", F.when(F.col("route").isNotNull(), F.col("route"))
+                        .when(~is_event, F.lit("duplicate"))
+                        .when(F.col("fraud_reason").isNotNull(), F.lit("fraud"))
+                        .otherwise(F.lit("clean")))
+            .withColumn("reason", F.when(F.col("route") == "invalid", F.col("reject_reason"))
+                        .when(F.col("route") == "error", error_reason())
+                        .when(F.col("route") == "fraud", F.col("fraud_reason"))))
 
 
 def routes(routed: DataFrame) -> DataFrame:
@@ -91,12 +86,6 @@ def routes(routed: DataFrame) -> DataFrame:
     return routed.select(*ROUTE_COLUMNS)
 
 
-def dedup_view(routed: DataFrame) -> DataFrame:
-    """Per transaction, its first valid delivery and how many valid deliveries carried it."""
-    return (routed.filter(F.col("route").isin("fraud", "clean"))
-            .select("transaction_id", "message_id", "batch_id", "received_at", "copies"))
-
-
 def velocity_view(routed: DataFrame) -> DataFrame:
     return (routed.filter(F.col("route").isin("fraud", "clean"))
             .select("transaction_id", "message_id", "sender_upi_id", "received_at", "velocity_count"))

@@ -19,33 +19,38 @@ from paysift import rules
 
 def velocity_counts(df: DataFrame, key: str, time_col: str, tie_col: str,
                     seconds: int = rules.VELOCITY_WINDOW_SECONDS,
-                    out: str = "velocity_count") -> DataFrame:
+                    out: str = "velocity_count", counted: Column | None = None) -> DataFrame:
     """Add `out`, the trailing-window count per `key`, to every row of `df`.
 
-    Rows with a null key or null time get null and are never counted.  `time_col` must
-    be a timestamp column; microsecond precision is kept.
+    Rows with a null key or null time, or for which `counted` is false, get null and are
+    never counted.  `time_col` must be a timestamp column; microsecond precision is
+    kept.  The plan is one linear pipeline (no branch re-reads the input): rows that
+    are not counted travel under a key of their own and get their count masked.
     """
     width = seconds * 1_000_000
-    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
     countable = F.col(key).isNotNull() & F.col(time_col).isNotNull()
-    base = df.withColumn("_us", micros)
-    rows = base.filter(countable)
-    rest = base.filter(~countable).withColumn(out, F.lit(None).cast("long"))
-
+    if counted is not None:
+        countable = countable & F.coalesce(counted, F.lit(False))
+    us = F.unix_micros(F.col(time_col).cast("timestamp"))
+    own_key = F.concat(F.lit("\u0002"), F.monotonically_increasing_id().cast("string"))
+    base = df.withColumns({
+        "_cnt": countable,
+        "_us": F.when(countable, us).otherwise(F.lit(0)),
+        "_vk": F.when(countable, F.col(key).cast("string")).otherwise(own_key),
+    })
     bucket = ((F.col("_us") - F.pmod(F.col("_us"), F.lit(width))) / width).cast("long")
-    spread = (rows.withColumn("_b", bucket)
-              .withColumn("_ctx", F.explode(F.array(F.lit(False), F.lit(True))))
-              .withColumn("_wb", F.col("_b") + F.col("_ctx").cast("long")))
+    copies = F.when(F.col("_cnt"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    spread = (base.withColumn("_ctx", F.explode(copies))
+              .withColumn("_wb", bucket + F.col("_ctx").cast("long")))
     # Rows strictly earlier than t and later than t - window, from either bucket.
-    before = (Window.partitionBy(key, "_wb").orderBy("_us").rangeBetween(-(width - 1), -1))
+    before = Window.partitionBy("_vk", "_wb").orderBy("_us").rangeBetween(-(width - 1), -1)
     # Rows at exactly t with a tie-break value at most this row's; only own-bucket rows can tie.
-    ties = (Window.partitionBy(key, "_wb", "_us").orderBy(tie_col)
+    ties = (Window.partitionBy("_vk", "_wb", "_us").orderBy(tie_col)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = (spread
-               .withColumn(out, F.count(F.lit(1)).over(before) + F.count(F.lit(1)).over(ties))
-               .filter(~F.col("_ctx"))
-               .drop("_b", "_ctx", "_wb"))
-    return counted.unionByName(rest).drop("_us")
+    n = F.count(F.lit(1)).over(before) + F.count(F.lit(1)).over(ties)
+    return (spread.withColumn(out, F.when(F.col("_cnt"), n))
+            .filter(~F.col("_ctx"))
+            .drop("_cnt", "_us", "_vk", "_ctx", "_wb"))
 
 
 def velocity_count(silver: DataFrame, seconds: int = rules.VELOCITY_WINDOW_SECONDS,
