@@ -148,6 +148,14 @@ def stream_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.read_events(spark, run_stream(spark, folder).lake_root)
 
 
+def velocity_processing_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Sender velocity counted by the processing clock of each stream batch (not repeatable)."""
+    paths = run_stream(spark, folder)
+    out = f"{paths.checkpoints}/processing-velocity-out"
+    streaming.start_processing_time_velocity(spark, paths, out).awaitTermination()
+    return spark.read.parquet(out)
+
+
 # --- whole-lake refresh ---------------------------------------------------------------
 
 def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
