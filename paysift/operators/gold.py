@@ -125,6 +125,17 @@ def gold_amount_distribution(silver: DataFrame, created_at: Column | None = None
     return _audit(out, "amount_distribution", created_at)
 
 
+# Silver columns each Gold table reads, so a plan that derives Silver can read no more.
+GOLD_INPUTS = {
+    "daily_gmv": ["merchant_category_name", "partition_year", "partition_month", "amount", "is_fraud"],
+    "bank_performance": ["sender_bank_code", "partition_year", "partition_month", "amount", "status", "is_fraud"],
+    "fraud_summary": ["city", "merchant_category_name", "upi_app", "amount", "is_fraud", "fraud_score"],
+    "upi_market_share": ["upi_app", "partition_year", "partition_month", "amount", "is_fraud", "fraud_score",
+                         "sender_upi_id"],
+    "amount_distribution": ["amount_bucket", "merchant_category_name", "partition_month", "amount", "is_fraud",
+                            "fraud_score"],
+}
+
 GOLD_BUILDERS = {
     "daily_gmv": gold_daily_gmv,
     "bank_performance": gold_bank_performance,

@@ -14,11 +14,8 @@ from paysift.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 
 def cast_types(df: DataFrame) -> DataFrame:
     """Type amount and fraud_score as double and is_fraud as boolean; bad values become null."""
-    return df.withColumns({
-        "amount": F.col("amount").try_cast("double"),
-        "fraud_score": F.col("fraud_score").try_cast("double"),
-        "is_fraud": F.col("is_fraud").try_cast("boolean"),
-    })
+    casts = {"amount": "double", "fraud_score": "double", "is_fraud": "boolean"}
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in casts.items() if c in df.columns})
 
 
 def enrich_silver(df: DataFrame, processed_at: Column | None = None) -> DataFrame:
@@ -38,13 +35,30 @@ def enrich_silver(df: DataFrame, processed_at: Column | None = None) -> DataFram
         "partition_month": F.month("transaction_date"),
         "partition_bank": F.col("sender_bank_code"),
     })
-    return out.select(*SILVER_COLUMNS)
+    return out.select(*[c for c in SILVER_COLUMNS if c in out.columns])
+
+
+# Bronze columns every Silver row needs: the key, the filter, the copy preference and
+# the inputs of the derived columns.
+_CORE = ["transaction_id", "timestamp", "sender_bank_code", "amount", "status", "fraud_score",
+         "year", "month", "day"]
+
 
+def bronze_to_silver(bronze: DataFrame, processed_at: Column | None = None,
+                     columns: list | None = None) -> DataFrame:
+    """The Silver rows for a Bronze table: usable rows, one per transaction_id, enriched.
 
-def bronze_to_silver(bronze: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """The Silver rows for a Bronze table: usable rows, one per transaction_id, enriched."""
-    usable = silver_quality_filter(cast_types(bronze.select(*BRONZE_COLUMNS)))
-    return enrich_silver(keep_first_copy(usable), processed_at)
+    `columns` optionally names the Silver columns a caller needs.  Deduplication
+    carries whole rows through its aggregate, which Catalyst cannot prune, so a
+    report that needs four columns says so and the Bronze scan reads only those plus
+    the columns Silver's rules depend on.  The kept copy is the same: the preference
+    order decides it, and the remaining columns only break exact ties.
+    """
+    base = BRONZE_COLUMNS if columns is None else \
+        [c for c in BRONZE_COLUMNS if c in _CORE or c in columns]
+    usable = silver_quality_filter(cast_types(bronze.select(*base)))
+    out = enrich_silver(keep_first_copy(usable), processed_at)
+    return out if columns is None else out.select(*columns)
 
 
 def fraud_only(silver: DataFrame) -> DataFrame:

@@ -22,14 +22,18 @@ def _bronze(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_bronze_events(spark, folder)
 
 
-def silver_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver as bronze_to_silver derives it from the folder's Bronze table, unwritten."""
-    return silver_ops.bronze_to_silver(_bronze(spark, folder))
+def silver_of(spark: SparkSession, folder: str, columns: list | None = None) -> DataFrame:
+    """Silver as bronze_to_silver derives it from the folder's Bronze table, unwritten.
+
+    With `columns`, only those Silver columns are produced (and read from Bronze).
+    """
+    return silver_ops.bronze_to_silver(_bronze(spark, folder), columns=columns)
 
 
 def _gold_written(spark: SparkSession, folder: str, metric: str) -> DataFrame:
     root = session.work_folder(spark, f"gold-{metric}")
-    lake.write_gold(gold.GOLD_BUILDERS[metric](silver_of(spark, folder)), root, metric)
+    silver = silver_of(spark, folder, gold.GOLD_INPUTS[metric])
+    lake.write_gold(gold.GOLD_BUILDERS[metric](silver), root, metric)
     return lake.scan_gold(spark, root, metric)
 
 
@@ -62,63 +66,70 @@ def platform_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def app_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.app_leaderboard(gold.gold_upi_market_share(silver_of(spark, folder)))
+    silver = silver_of(spark, folder, gold.GOLD_INPUTS["upi_market_share"])
+    return reports.app_leaderboard(gold.gold_upi_market_share(silver))
 
 
 def fraud_rate_by_bank(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fraud_rate_by_bank(silver_of(spark, folder))
+    return reports.fraud_rate_by_bank(silver_of(spark, folder, ["sender_bank_code", "is_fraud"]))
 
 
 def top_categories_by_gmv(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_categories_by_gmv(silver_of(spark, folder))
+    return reports.top_categories_by_gmv(silver_of(spark, folder, ["merchant_category_name", "amount"]))
 
 
 def app_market_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.app_market_share(silver_of(spark, folder))
+    return reports.app_market_share(silver_of(spark, folder, ["upi_app", "amount"]))
 
 
 def volume_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.volume_by_city(silver_of(spark, folder))
+    return reports.volume_by_city(silver_of(spark, folder, ["city", "amount"]))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_trend(silver_of(spark, folder))
+    return reports.monthly_trend(
+        silver_of(spark, folder, ["partition_year", "partition_month", "amount", "is_fraud"]))
 
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_volume(silver_of(spark, folder))
+    return reports.daily_volume(
+        silver_of(spark, folder, ["transaction_date", "amount", "is_fraud", "status"]))
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hourly_profile(silver_of(spark, folder))
+    return reports.hourly_profile(silver_of(spark, folder, ["transaction_hour", "amount", "is_fraud"]))
 
 
 def risk_band_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.risk_band_summary(silver_of(spark, folder))
+    return reports.risk_band_summary(
+        silver_of(spark, folder, ["data_quality_flag", "is_fraud", "fraud_score", "amount"]))
 
 
 def failure_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.failure_reason_breakdown(silver_of(spark, folder))
+    return reports.failure_reason_breakdown(
+        silver_of(spark, folder, ["sender_bank_code", "failure_reason", "status", "amount"]))
 
 
 def top_merchants_by_value(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_merchants_by_value(silver_of(spark, folder))
+    return reports.top_merchants_by_value(silver_of(spark, folder, ["merchant_upi_id", "amount"]))
 
 
 def silver_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.silver_partition_sizes(silver_of(spark, folder))
+    return reports.silver_partition_sizes(
+        silver_of(spark, folder, ["partition_year", "partition_month", "partition_bank", "is_fraud"]))
 
 
 def approx_unique_senders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_unique_senders(silver_of(spark, folder))
+    return reports.approx_unique_senders(
+        silver_of(spark, folder, ["upi_app", "partition_year", "partition_month", "sender_upi_id"]))
 
 
 def amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.amount_percentiles(silver_of(spark, folder))
+    return reports.amount_percentiles(silver_of(spark, folder, ["merchant_category_name", "amount"]))
 
 
 def bank_failure_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    bp = gold.gold_bank_performance(silver_of(spark, folder))
+    bp = gold.gold_bank_performance(silver_of(spark, folder, gold.GOLD_INPUTS["bank_performance"]))
     return reports.bank_failure_ranking(bp, tables.read_dim_bank(spark, folder))
 
 
@@ -131,11 +142,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def velocity_count(spark: SparkSession, folder: str) -> DataFrame:
-    return velocity.velocity_count(silver_of(spark, folder))
+    return velocity.velocity_count(silver_of(spark, folder, ["transaction_id", "sender_upi_id", "timestamp"]))
 
 
 def sender_burst_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    return velocity.sender_burst_leaders(velocity.velocity_count(silver_of(spark, folder)))
+    return velocity.sender_burst_leaders(velocity.velocity_count(silver_of(spark, folder, ["transaction_id", "sender_upi_id", "timestamp"])))
 
 
 # --- Row-level Silver steps ---------------------------------------------------
