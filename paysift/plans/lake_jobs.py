@@ -5,7 +5,7 @@ Paths are arguments, so the same jobs run against local folders or object stores
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paysift.operators.gold import GOLD_BUILDERS, GOLD_METRICS
 from paysift.operators.silver import bronze_to_silver
@@ -21,30 +21,36 @@ class SilverRunReport:
     silver_fraud_added: int
 
 
+def _silver_totals(spark: SparkSession, silver_path: str) -> tuple[int, int]:
+    """Rows and fraud rows of a Silver table (0, 0 when it does not exist yet); reads two columns."""
+    if not lake.path_exists(spark, silver_path):
+        return 0, 0
+    r = (spark.read.parquet(silver_path)
+         .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_fraud"), F.lit(1))).alias("f")).first())
+    return int(r["n"]), int(r["f"])
+
+
 def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
                       processed_at: Column | None = None) -> SilverRunReport:
     """Append the Silver rows of `bronze` whose transaction_id Silver does not hold yet.
 
     Existing Silver files are never rewritten, so reruns and incremental loads add
-    nothing twice.  The anti-join reads only Silver's transaction_id column.  Counts
-    are collected with observations during the single write, not by extra actions.
+    nothing twice.  The anti-join reads only Silver's transaction_id column.  The
+    report's counts come from aggregate scans that read one or two columns.
     """
-    seen_in = Observation("bronze_in")
-    seen_out = Observation("silver_out")
-    bronze = bronze.observe(seen_in, F.count(F.lit(1)).alias("rows"))
+    before_rows, before_fraud = _silver_totals(spark, silver_path)
     candidates = bronze_to_silver(bronze, processed_at)
-    if lake.path_exists(spark, silver_path):
+    if before_rows or lake.path_exists(spark, silver_path):
         existing = spark.read.parquet(silver_path).select("transaction_id")
         fresh = candidates.join(existing, "transaction_id", "left_anti")
     else:
         fresh = candidates
-    fresh = fresh.observe(seen_out, F.count(F.lit(1)).alias("rows"),
-                          F.count(F.when(F.col("is_fraud"), F.lit(1))).alias("fraud"))
     lake.write_silver(fresh, silver_path, mode="append")
-    b = seen_in.get
-    o = seen_out.get
-    return SilverRunReport(bronze_rows=b.get("rows", 0), candidate_rows=-1,
-                           silver_rows_added=o.get("rows", 0), silver_fraud_added=o.get("fraud", 0))
+    after_rows, after_fraud = _silver_totals(spark, silver_path)
+    bronze_rows = bronze.select("year").agg(F.count(F.lit(1))).first()[0]
+    return SilverRunReport(bronze_rows=int(bronze_rows), candidate_rows=-1,
+                           silver_rows_added=after_rows - before_rows,
+                           silver_fraud_added=after_fraud - before_fraud)
 
 
 def run_bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str,
@@ -64,13 +70,9 @@ def run_silver_to_gold(spark: SparkSession, silver_path: str, root: str,
                        created_at: Column | None = None) -> dict[str, int]:
     """Rebuild the five Gold tables from Silver, replacing each in full; returns rows per table."""
     silver = lake.scan_silver(spark, silver_path)
-    counts = {}
     for metric in GOLD_METRICS:
-        obs = Observation(f"gold_{metric}")
-        table = GOLD_BUILDERS[metric](silver, created_at).observe(obs, F.count(F.lit(1)).alias("rows"))
-        lake.write_gold(table, root, metric)
-        counts[metric] = obs.get.get("rows", 0)
-    return counts
+        lake.write_gold(GOLD_BUILDERS[metric](silver, created_at), root, metric)
+    return {r["metric_type"]: int(r["row_count"]) for r in gold_row_counts(spark, root).collect()}
 
 
 def gold_row_counts(spark: SparkSession, root: str) -> DataFrame:
