@@ -40,16 +40,27 @@ def dedup_transactions(usable: DataFrame) -> DataFrame:
 
 
 def duplicate_transactions_report(bronze: DataFrame) -> DataFrame:
-    """Transaction ids landed more than once: copies, distinct versions, landing days, amount conflicts."""
+    """Transaction ids landed more than once: copies, distinct versions, landing days, amount conflicts.
+
+    Two aggregations instead of distinct counts (which would expand every row once per
+    distinct aggregate): first one row per distinct version of a transaction, with how
+    many copies it has, then one row per transaction.  Exact repeats collapse in the
+    first step's map-side partial aggregation.
+    """
     a = F.col("amount")
     usable_amount = F.when(a.isNotNull() & ~F.isnan(a), a)
-    return (bronze.filter(F.col("transaction_id").isNotNull())
-            .groupBy("transaction_id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 # A version is a distinct row over all 23 columns; struct equality treats nulls as equal.
-                 F.count_distinct(F.struct(*[F.col(c) for c in BRONZE_COLUMNS if c != "transaction_id"])).alias("_v"),
-                 F.count_distinct(F.struct("year", "month", "day")).alias("landing_days"),
-                 F.min(usable_amount).alias("_lo"), F.max(usable_amount).alias("_hi"))
+    # A version is a distinct row over all 23 columns; grouping treats nulls as equal.
+    versions = (bronze.filter(F.col("transaction_id").isNotNull())
+                .groupBy(*BRONZE_COLUMNS)
+                .agg(F.count(F.lit(1)).alias("_copies"))
+                .select("transaction_id", "_copies", "year", "month", "day",
+                        usable_amount.alias("_amount")))
+    return (versions.groupBy("transaction_id")
+            .agg(F.sum("_copies").alias("copies"),
+                 F.count(F.lit(1)).alias("versions"),
+                 # landing days per transaction are bounded by the days Bronze spans
+                 F.size(F.collect_set(F.struct("year", "month", "day"))).cast("long").alias("landing_days"),
+                 F.min("_amount").alias("_lo"), F.max("_amount").alias("_hi"))
             .filter(F.col("copies") > 1)
-            .select("transaction_id", "copies", F.col("_v").alias("versions"), "landing_days",
+            .select("transaction_id", "copies", "versions", "landing_days",
                     F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False)).alias("amounts_differ")))

@@ -218,3 +218,89 @@ REPORT_SQL = {
     "unknown_bank_report": UNKNOWN_BANK_REPORT_SQL,
     "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
 }
+
+DUPLICATE_TRANSACTIONS_REPORT_SQL = """
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT (COALESCE("timestamp", '\x00'), COALESCE(sender_bank_code, '\x00'),
+         COALESCE(sender_upi_id, '\x00'), COALESCE(merchant_upi_id, '\x00'),
+         COALESCE(merchant_category_code, '\x00'), COALESCE(CAST(amount AS VARCHAR), '\x00'),
+         COALESCE(currency, '\x00'), COALESCE(upi_app, '\x00'), COALESCE(status, '\x00'),
+         COALESCE(merchant_category_name, '\x00'), COALESCE(merchant_tier, '\x00'), COALESCE(city, '\x00'),
+         COALESCE(device_type, '\x00'), COALESCE(CAST(is_fraud AS VARCHAR), '\x00'),
+         COALESCE(sender_bank_name, '\x00'), COALESCE(failure_reason, '\x00'),
+         COALESCE(CAST(original_index AS VARCHAR), '\x00'), COALESCE(CAST(fraud_score AS VARCHAR), '\x00'),
+         COALESCE(data_source, '\x00'), "year", "month", "day")) AS BIGINT) AS versions,
+       CAST(count(DISTINCT ("year", "month", "day")) AS BIGINT) AS landing_days,
+       COALESCE(min(amount) FILTER (WHERE NOT isnan(amount)) <> max(amount) FILTER (WHERE NOT isnan(amount)), false)
+         AS amounts_differ
+FROM bronze_events WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = r"""
+WITH live AS (
+  SELECT make_date("year", "month", "day") AS landing_date,
+    CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}') THEN try_cast("timestamp" AS DATE)
+         WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?')
+         THEN CAST(try_cast("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) END AS event_date
+  FROM bronze_events WHERE data_source IS NULL
+)
+SELECT landing_date, CAST(count(*) AS BIGINT) AS live_rows,
+       CAST(count(*) FILTER (WHERE event_date < landing_date) AS BIGINT) AS late_rows,
+       CAST(COALESCE(max(landing_date - event_date) FILTER (WHERE event_date < landing_date), 0) AS INTEGER)
+         AS max_days_late
+FROM live GROUP BY landing_date
+"""
+
+REPORT_SQL["duplicate_transactions_report"] = DUPLICATE_TRANSACTIONS_REPORT_SQL
+REPORT_SQL["late_arrivals"] = LATE_ARRIVALS_SQL
+
+
+# Gold tables without their run-time column (created_at), for tests.
+GOLD_SQL = {
+    "daily_gmv": _with_silver(f"""
+SELECT merchant_category_name, partition_year, partition_month, CAST(count(*) AS BIGINT) AS total_transactions,
+  sum(cents) / 100.0 AS total_gmv_inr, {_half_up("sum(cents)", "count(*)")} / 100.0 AS avg_transaction_amount,
+  CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
+  COALESCE(sum(cents) FILTER (WHERE is_fraud), 0) / 100.0 AS fraud_amount_inr, 'daily_gmv' AS metric_type
+FROM silver GROUP BY merchant_category_name, partition_year, partition_month
+"""),
+    "bank_performance": _with_silver(f"""
+SELECT sender_bank_code, partition_year, partition_month, CAST(count(*) AS BIGINT) AS total_transactions,
+  sum(cents) / 100.0 AS total_volume_inr, {_half_up("sum(cents)", "count(*)")} / 100.0 AS avg_amount,
+  CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed_count,
+  {_half_up("100000 * count(*) FILTER (WHERE status = 'failed')", "count(*)")} / 1000.0 AS failure_rate_pct,
+  CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
+  {_half_up("100000 * count(*) FILTER (WHERE is_fraud)", "count(*)")} / 1000.0 AS fraud_rate_pct,
+  'bank_performance' AS metric_type
+FROM silver GROUP BY sender_bank_code, partition_year, partition_month
+"""),
+    "fraud_summary": _with_silver(f"""
+SELECT city, merchant_category_name, upi_app, CAST(count(*) AS BIGINT) AS fraud_count,
+  sum(cents) / 100.0 AS total_fraud_amount_inr, {_half_up("sum(cents)", "count(*)")} / 100.0 AS avg_fraud_amount,
+  CASE WHEN count(fraud_score) > 0 THEN
+    {_half_up("sum(CAST(round(fraud_score * 10000) AS BIGINT))", "count(fraud_score)")} / 10000.0 END
+    AS avg_fraud_score,
+  'fraud_summary' AS metric_type
+FROM silver WHERE is_fraud GROUP BY city, merchant_category_name, upi_app
+"""),
+    "upi_market_share": _with_silver(f"""
+SELECT upi_app, partition_year, partition_month, CAST(count(*) AS BIGINT) AS total_transactions,
+  sum(cents) / 100.0 AS total_value_inr, CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
+  CASE WHEN count(fraud_score) > 0 THEN
+    {_half_up("sum(CAST(round(fraud_score * 10000) AS BIGINT))", "count(fraud_score)")} / 10000.0 END
+    AS avg_fraud_score,
+  CAST(count(DISTINCT sender_upi_id) AS BIGINT) AS unique_senders, 'upi_market_share' AS metric_type
+FROM silver GROUP BY upi_app, partition_year, partition_month
+"""),
+    "amount_distribution": _with_silver(f"""
+SELECT amount_bucket, merchant_category_name, partition_month, CAST(count(*) AS BIGINT) AS transaction_count,
+  sum(cents) / 100.0 AS total_amount_inr, {_half_up("sum(cents)", "count(*)")} / 100.0 AS avg_amount,
+  CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
+  CASE WHEN count(fraud_score) > 0 THEN
+    {_half_up("sum(CAST(round(fraud_score * 10000) AS BIGINT))", "count(fraud_score)")} / 10000.0 END
+    AS avg_fraud_score,
+  'amount_distribution' AS metric_type
+FROM silver GROUP BY amount_bucket, merchant_category_name, partition_month
+"""),
+}

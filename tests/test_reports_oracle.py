@@ -33,3 +33,25 @@ def test_reports_on_odd_tables(spark, data_dir):
     for name in ["platform_totals", "volume_by_city", "hourly_profile", "silver_rejects", "unknown_bank_report"]:
         df = getattr(warehouse, name)(spark, folder)
         assert rows_of_spark(df) == rows_of_duck(con, REPORT_SQL[name], df.columns), name
+
+
+@pytest.mark.parametrize("metric", ["daily_gmv", "bank_performance", "fraud_summary", "upi_market_share",
+                                    "amount_distribution"])
+def test_gold_table_matches_reference_sql(spark, folder, metric):
+    from paysift.plans.warehouse_sql import GOLD_SQL
+    df = getattr(warehouse, f"gold_{metric}")(spark, folder)
+    assert df.columns[-1] == "created_at"
+    cols = [c for c in df.columns if c != "created_at"]
+    got = rows_of_spark(df.select(*cols))
+    want = rows_of_duck(duck(folder), GOLD_SQL[metric], cols)
+    assert got == want
+
+
+def test_layer_sums_add_up(spark, folder):
+    silver = warehouse.silver_of(spark, folder)
+    n = silver.count()
+    for metric in ["daily_gmv", "bank_performance", "upi_market_share"]:
+        df = getattr(warehouse, f"gold_{metric}")(spark, folder)
+        assert df.agg({"total_transactions": "sum"}).first()[0] == n
+    amounts = warehouse.gold_amount_distribution(spark, folder)
+    assert amounts.agg({"transaction_count": "sum"}).first()[0] == n
