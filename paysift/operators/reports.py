@@ -59,10 +59,14 @@ def top_categories_by_gmv(silver: DataFrame, k: int = 10) -> DataFrame:
 
 
 def app_market_share(silver: DataFrame) -> DataFrame:
-    """Rows, value and share of all Silver rows per app."""
-    total = silver.agg(F.count(F.lit(1))).scalar()
+    """Rows, value and share of all Silver rows per app.
+
+    The grand total is summed from the grouped rows in a scalar subquery over the same
+    aggregate, whose shuffle Spark reuses, so Silver is derived once.
+    """
     g = silver.groupBy("upi_app").agg(F.count(F.lit(1)).alias("transactions"),
                                       scaled_sum("amount").alias("_cents"))
+    total = g.agg(F.sum("transactions")).scalar()
     return g.select("upi_app", "transactions", money("_cents").alias("total_value_inr"),
                     ratio_pct_half_up("transactions", total, 2).alias("share_pct"))
 
@@ -128,13 +132,15 @@ def failure_reason_breakdown(silver: DataFrame) -> DataFrame:
 def top_merchants_by_value(silver: DataFrame, k: int = 10) -> DataFrame:
     """The k payees receiving the most value, with their share of all Silver value.
 
-    A hot payee is pre-aggregated on the map side like any other key.
+    A hot payee is pre-aggregated on the map side like any other key.  All value,
+    including rows without a payee, is summed from the same grouped rows in a scalar
+    subquery whose shuffle Spark reuses.
     """
-    total = silver.agg(scaled_sum("amount")).scalar()
-    g = (silver.filter(F.col("merchant_upi_id").isNotNull())
-         .groupBy("merchant_upi_id")
+    g = (silver.groupBy("merchant_upi_id")
          .agg(F.count(F.lit(1)).alias("transactions"), scaled_sum("amount").alias("_cents")))
-    top = g.orderBy(F.col("_cents").desc(), F.col("merchant_upi_id").asc()).limit(k)
+    total = g.agg(F.sum("_cents")).scalar()
+    top = (g.filter(F.col("merchant_upi_id").isNotNull())
+           .orderBy(F.col("_cents").desc(), F.col("merchant_upi_id").asc()).limit(k))
     w = Window.orderBy(F.col("_cents").desc(), F.col("merchant_upi_id").asc())
     return top.select(F.row_number().over(w).alias("rank"), "merchant_upi_id", "transactions",
                       money("_cents").alias("total_value_inr"),
@@ -143,10 +149,10 @@ def top_merchants_by_value(silver: DataFrame, k: int = 10) -> DataFrame:
 
 def silver_partition_sizes(silver: DataFrame) -> DataFrame:
     """Rows, fraud rows and share of all rows per Silver partition (year, month, bank)."""
-    total = silver.agg(F.count(F.lit(1))).scalar()
-    return (silver.groupBy("partition_year", "partition_month", "partition_bank")
-            .agg(F.count(F.lit(1)).alias("rows"), _count_if(_fraud()).alias("fraud_rows"))
-            .withColumn("share_pct", ratio_pct_half_up("rows", total, 3)))
+    g = (silver.groupBy("partition_year", "partition_month", "partition_bank")
+         .agg(F.count(F.lit(1)).alias("rows"), _count_if(_fraud()).alias("fraud_rows")))
+    total = g.agg(F.sum("rows")).scalar()
+    return g.withColumn("share_pct", ratio_pct_half_up("rows", total, 3))
 
 
 def approx_unique_senders(silver: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -102,7 +102,8 @@ def sink_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------------
 
-STREAM_BOUNDARIES = [f"{y}-{m:02d}-01 00:00:00" for y in (2024, 2025) for m in (1, 4, 7, 10)]
+# Arrival-time cut points for spooling the message table into stream files (one micro-batch each).
+STREAM_BOUNDARIES = ["2024-04-01 00:00:00", "2024-07-01 00:00:00", "2024-10-01 00:00:00", "2025-01-01 00:00:00"]
 
 
 def _stream_paths(spark: SparkSession, name: str) -> streaming.StreamPaths:
@@ -111,15 +112,18 @@ def _stream_paths(spark: SparkSession, name: str) -> streaming.StreamPaths:
                                  checkpoints=f"{base}/checkpoints")
 
 
-def run_stream(spark: SparkSession, folder: str, stop_at: str | None = None) -> streaming.StreamPaths:
+def run_stream(spark: SparkSession, folder: str, stop_at: str | None = None,
+               boundaries: list | None = None) -> streaming.StreamPaths:
     """Spool the message table in arrival order and stream it through the ingest job.
 
     With `stop_at`, the job first runs on the deliveries received before it, stops, and
-    then restarts from its checkpoints once the rest has landed.
+    then restarts from its checkpoints once the rest has landed.  `boundaries` sets the
+    arrival-time cut points between micro-batches.
     """
     msgs = _messages(spark, folder)
     paths = _stream_paths(spark, "stream")
-    bounds = sorted(set(STREAM_BOUNDARIES + ([stop_at] if stop_at else [])))
+    cuts = STREAM_BOUNDARIES if boundaries is None else list(boundaries)
+    bounds = sorted(set(cuts + ([stop_at] if stop_at else [])))
     if stop_at:
         early = msgs.filter(F.col("received_at") < F.lit(stop_at).cast("timestamp"))
         late = msgs.filter(F.col("received_at") >= F.lit(stop_at).cast("timestamp"))

@@ -114,3 +114,16 @@ def test_stream_equals_batch_replay_across_restart(spark, data_dir):
     batch = ingest.replay_ingest(spark, folder).toPandas().sort_values(key).reset_index(drop=True)
     stream = ingest.stream_ingest_restart(spark, folder).toPandas().sort_values(key).reset_index(drop=True)
     assert batch.astype(str).equals(stream.astype(str))
+
+
+def test_stream_result_does_not_depend_on_batch_split(spark, data_dir):
+    from paysift.plans import ingest
+    from paysift.streaming.ingest import read_routes
+    folder = f"{data_dir}/sf0.001"
+    key = ["message_id", "batch_id", "received_at"]
+    monthly = [f"2024-{m:02d}-01 00:00:00" for m in range(2, 13)] + ["2025-01-01 00:00:00"]
+    a = read_routes(spark, ingest.run_stream(spark, folder, boundaries=monthly).lake_root)
+    b = ingest.replay_ingest(spark, folder)
+    a = a.toPandas().sort_values(key).reset_index(drop=True)
+    b = b.toPandas().sort_values(key).reset_index(drop=True)
+    assert a.astype(str).equals(b.astype(str))
