@@ -127,3 +127,24 @@ def test_stream_result_does_not_depend_on_batch_split(spark, data_dir):
     a = a.toPandas().sort_values(key).reset_index(drop=True)
     b = b.toPandas().sort_values(key).reset_index(drop=True)
     assert a.astype(str).equals(b.astype(str))
+
+
+def test_card_csv_matches_parquet_positions(spark, data_dir):
+    import tempfile
+    import pyarrow.parquet as pq
+    from paysift.sources.files import read_card_csv
+    src = f"{data_dir}/sf0.01/card_history.parquet"
+    pdf = pq.read_table(src).to_pandas()
+    out = tempfile.mkdtemp(prefix="cards-csv-")
+    # the table split into three CSV files whose names sort in stored order
+    n = len(pdf)
+    for i, (lo, hi) in enumerate([(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]):
+        pdf.iloc[lo:hi][list(reversed(pdf.columns))].to_csv(f"{out}/part-{i:02d}.csv", index=False)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = read_card_csv(spark, out).orderBy("row_index").toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert list(got.row_index) == list(range(n))
+    assert (got.Time.values == pdf.Time.values).all() and (got.Class.values == pdf.Class.values).all()
