@@ -38,13 +38,6 @@ def text_date(text) -> Column:
             .when(event_time(t).isNotNull(), d))
 
 
-def utc_date(text) -> Column:
-    """The UTC date of the text's instant; a date-only text is that date."""
-    t = _c(text)
-    return (F.when(t.rlike(DATE_ONLY_PATTERN), t.try_cast("date"))
-            .otherwise(F.to_date(event_time(t))))
-
-
 def transaction_hour(text) -> Column:
     """Silver's hour: 12 unless the text contains 'T'; then the UTC hour of the instant, or null."""
     t = _c(text)

@@ -209,10 +209,13 @@ def unknown_bank_report(bronze: DataFrame) -> DataFrame:
 
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
-    """Per landing day: live rows, rows landed after their event date, and the largest delay in days."""
+    """Per landing day: live rows, rows landed after their event date, and the largest delay in days.
+
+    The event date is the UTC date of a full date-time text; date-only or junk text has none.
+    """
     landing = F.make_date(F.col("year"), F.col("month"), F.col("day"))
     live = (bronze.filter(F.col("data_source").isNull())
-            .select(landing.alias("landing_date"), timeparse.utc_date("timestamp").alias("event_date")))
+            .select(landing.alias("landing_date"), F.to_date(timeparse.event_time("timestamp")).alias("event_date")))
     late = F.col("event_date") < F.col("landing_date")
     return (live.groupBy("landing_date")
             .agg(F.count(F.lit(1)).alias("live_rows"),
