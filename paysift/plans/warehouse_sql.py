@@ -24,7 +24,8 @@ WITH usable AS (
 ), parsed AS (
   SELECT *,
     CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?')
-         THEN try_cast("timestamp" AS TIMESTAMPTZ) END AS _ts
+         THEN try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\d{2}:?\d{2})$') THEN "timestamp"
+                            ELSE "timestamp" || '+00:00' END AS TIMESTAMPTZ) END AS _ts
   FROM ranked WHERE rn = 1
 ), dated AS (
   SELECT *,
@@ -241,7 +242,9 @@ LATE_ARRIVALS_SQL = r"""
 WITH live AS (
   SELECT make_date("year", "month", "day") AS landing_date,
     CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?')
-         THEN CAST(try_cast("timestamp" AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) END AS event_date
+         THEN CAST(try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\d{2}:?\d{2})$') THEN "timestamp"
+                                 ELSE "timestamp" || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE)
+         END AS event_date
   FROM bronze_events WHERE data_source IS NULL
 )
 SELECT landing_date, CAST(count(*) AS BIGINT) AS live_rows,

@@ -5,7 +5,7 @@ import duckdb
 
 def duck(folder: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute("SET TimeZone='Asia/Kolkata'")
     for t in ["bronze_events", "upi_messages", "card_history", "dim_bank", "dim_merchant"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con

@@ -24,15 +24,13 @@ def test_report_matches_reference_sql(spark, folder, name):
     assert got == want
 
 
-def test_reports_on_odd_tables(spark, data_dir):
-    folder = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) \
-        else os.path.join(data_dir, "odd")
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
+def test_report_on_odd_tables(spark, data_dir, name):
+    folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd tables")
-    con = duck(folder)
-    for name in ["platform_totals", "volume_by_city", "hourly_profile", "silver_rejects", "unknown_bank_report"]:
-        df = getattr(warehouse, name)(spark, folder)
-        assert rows_of_spark(df) == rows_of_duck(con, REPORT_SQL[name], df.columns), name
+    df = getattr(warehouse, name)(spark, folder)
+    assert rows_of_spark(df) == rows_of_duck(duck(folder), REPORT_SQL[name], df.columns), name
 
 
 @pytest.mark.parametrize("metric", ["daily_gmv", "bank_performance", "fraud_summary", "upi_market_share",
