@@ -48,24 +48,32 @@ def fraud_reason(velocity: Column, flag: Column, threshold: int = rules.VELOCITY
 def rank_valid_deliveries(d: DataFrame) -> DataFrame:
     """Add `_rank`: 1 for each transaction's first valid delivery, 2 for later copies, null otherwise.
 
-    The first is the earliest received_at, then the lowest message_id.  Rejected
-    deliveries travel under a key of their own, so the plan stays one linear pass.
+    The first is the earliest received_at, then the lowest message_id.  It is found by
+    a grouped min (map-side partial aggregation, one small row per transaction) and
+    joined back on the transaction key.  Unlike a window over the key, the join lets
+    adaptive execution split a transaction delivered a huge number of times across
+    many tasks.  Rejected deliveries carry a key of their own, so they spread evenly
+    and match nothing.
     """
     order = ["received_at", "message_id", "batch_id", "body", "transaction_type"]
     valid = F.col("route").isNull()
     own = F.concat(F.lit("\u0001"), F.monotonically_increasing_id().cast("string"))
-    w = Window.partitionBy("_tkey").orderBy(*order)
-    return (d.withColumn("_tkey", F.when(valid, dedup_key()).otherwise(own))
-            .withColumn("_rank", F.when(valid, F.least(F.row_number().over(w), F.lit(2))))
-            .drop("_tkey"))
+    keyed = d.withColumn("_tkey", F.when(valid, dedup_key()).otherwise(own))
+    firsts = (keyed.filter(valid).groupBy("_tkey")
+              .agg(F.min(F.struct(*order)).alias("_first")))
+    is_first = F.struct(*[F.col(c) for c in order]) == F.col("_first")
+    return (keyed.join(firsts, "_tkey", "left")
+            .withColumn("_rank", F.when(valid, F.when(is_first, F.lit(1)).otherwise(F.lit(2))))
+            .drop("_tkey", "_first"))
 
 
 def route_deliveries(messages: DataFrame, seconds: int = rules.VELOCITY_WINDOW_SECONDS,
                      threshold: int = rules.VELOCITY_THRESHOLD) -> DataFrame:
     """Every delivery with its route, reason and (for fraud and clean) sender velocity.
 
-    Keeps the typed payload, body and fraud_reason for the sinks.  One scan and three
-    shuffles: identical deliveries, the transaction key, and the sender's time buckets.
+    Keeps the typed payload, body and fraud_reason for the sinks.  One scan; shuffles
+    for identical deliveries, for each transaction's first delivery (a small aggregate
+    and the join back), and for the sender's time buckets.
     """
     ranked = rank_valid_deliveries(checked_deliveries(messages))
     is_event = F.col("_rank") == 1
