@@ -36,24 +36,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 # --- Bronze -----------------------------------------------------------------
 
 def write_bronze(df: DataFrame, path: str, load: str = "landed",
-                 max_records_per_file: int = rules.CHUNK_SIZE) -> None:
-    """Write transactions as JSON lines under year=/month=/day=/load=<load> folders.
+                 max_records_per_file: int = rules.CHUNK_SIZE) -> bool:
+    """Append transactions as JSON lines under year=/month=/day= folders, once per load.
 
     `df` must carry the 20 transaction fields and the year, month, day columns.  Each
-    writer (a stream batch, a backfill, a landing) owns its `load` folders, and dynamic
-    partition overwrite replaces exactly those: a retried batch replaces its own files
-    and never touches another load's.  A rebalance lets adaptive execution split a hot
-    day into several writers and merge small ones; files hold at most
-    `max_records_per_file` rows.
+    writer names its unit of input with `load` (a stream batch, a backfill run, a
+    landing); after the append commits, a marker `_loads/<load>` is written, and a
+    load that already has its marker is not written again, so a retried batch or a
+    rerun adds nothing.  (A stop between the commit and the marker is the one window
+    in which a retry could append twice.)  Day folders hold files directly, so the
+    layer can be registered as a table partitioned by year, month and day.  A
+    rebalance lets adaptive execution split a hot day into several writers and merge
+    small ones; files hold at most `max_records_per_file` rows.  Returns whether it wrote.
     """
+    spark = df.sparkSession
+    marker = f"{path.rstrip('/')}/_loads/{load}"
+    if path_exists(spark, marker):
+        return False
     (df.select(*BRONZE_COLUMNS)
-     .withColumn("load", F.lit(load))
      .hint("rebalance", *LANDING_COLUMNS)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .write.mode("append")
      .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*LANDING_COLUMNS, "load")
+     .partitionBy(*LANDING_COLUMNS)
      .json(path))
+    _touch(spark, marker)
+    return True
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (any Hadoop-compatible file system)."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
 
 
 def scan_bronze(spark: SparkSession, path: str) -> DataFrame:

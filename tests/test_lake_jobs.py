@@ -29,3 +29,17 @@ def test_merge_is_idempotent_and_incremental(spark, data_dir):
                                                "upi_market_share", "amount_distribution"}
     gold_rows = lake.scan_gold(spark, root, "bank_performance").agg(F.sum("total_transactions")).first()[0]
     assert gold_rows == silver.count()
+
+
+def test_lake_refresh_rerun_changes_nothing(spark, data_dir):
+    from paysift.plans import ingest
+    folder = os.path.join(data_dir, "sf0.001")
+    root = session.work_folder(spark, "test-refresh")
+    ingest.refresh_lake(spark, folder, root)
+    first = {r.table_name: r.row_count for r in ingest.lake_table_counts(spark, root).collect()}
+    ingest.refresh_lake(spark, folder, root)
+    second = {r.table_name: r.row_count for r in ingest.lake_table_counts(spark, root).collect()}
+    assert first == second
+    bronze_events = tables.read_bronze_events(spark, folder).count()
+    clean = ingest.replay_ingest(spark, folder).filter("route = 'clean'").count()
+    assert first["bronze"] == bronze_events + clean
