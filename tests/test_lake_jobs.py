@@ -43,3 +43,17 @@ def test_lake_refresh_rerun_changes_nothing(spark, data_dir):
     bronze_events = tables.read_bronze_events(spark, folder).count()
     clean = ingest.replay_ingest(spark, folder).filter("route = 'clean'").count()
     assert first["bronze"] == bronze_events + clean
+
+
+def test_registered_tables_read_every_stored_row(spark, data_dir):
+    from paysift.plans import warehouse
+    folder = os.path.join(data_dir, "sf0.001")
+    out = {(r.database, r.table_name): r for r in warehouse.register_catalog(spark, folder).collect()}
+    assert out[("bronze", "transactions")].row_count == tables.read_bronze_events(spark, folder).count()
+    assert out[("bronze", "transactions")].partition_columns == ["year", "month", "day"]
+    assert out[("silver", "transactions")].row_count == warehouse.silver_of(spark, folder).count()
+    assert out[("silver", "transactions")].partition_columns == ["partition_year", "partition_month",
+                                                                 "partition_bank"]
+    assert all(out[("gold", m)].partition_columns == [] for m in
+               ["daily_gmv", "bank_performance", "fraud_summary", "upi_market_share", "amount_distribution"])
+    assert spark.sql("SHOW TABLES IN gold").count() == 5
