@@ -42,8 +42,3 @@ def transaction_hour(text) -> Column:
     """Silver's hour: 12 unless the text contains 'T'; then the UTC hour of the instant, or null."""
     t = _c(text)
     return F.when(t.contains("T"), F.hour(event_time(t))).otherwise(F.lit(12))
-
-
-def epoch_micros(ts) -> Column:
-    """Microseconds since the epoch of a timestamp column."""
-    return F.unix_micros(_c(ts).cast("timestamp"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from paysift import rules
 from paysift.functions.money import ratio_pct_half_up
 
-CARD_COLUMNS = ["Time", "V1", "Amount", "Class"]
+MAX_BROADCAST_SPLITS = 200_000  # rows of (file, split start, offset); a few MB when broadcast
 
 
 def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
@@ -29,7 +29,13 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")))
     before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = d.join(F.broadcast(splits.select("_file", "_start", "_offset", "_first")), ["_file", "_start"])
+    offsets = splits.select("_file", "_start", "_offset", "_first")
+    # Each scan partition starts at most one new split inside a file, so the number of
+    # splits is at most files + partitions: a bound known from the listing, no extra job.
+    bound = len(df.inputFiles()) + df.rdd.getNumPartitions()
+    if bound <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    joined = d.join(offsets, ["_file", "_start"])
     return (joined.withColumn(name, (F.col("_offset") + F.col("_rid") - F.col("_first")).cast("long"))
             .drop("_file", "_start", "_rid", "_offset", "_first"))
 

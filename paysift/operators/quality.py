@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, functions as F
 
 from paysift import rules
-from paysift.schemas import BRONZE_COLUMNS
 
 
 def silver_reject_reason() -> Column:
@@ -42,8 +41,3 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
             .filter(F.col("reject_reason").isNotNull())
             .select("transaction_id", "timestamp", "sender_bank_code", "amount",
                     "year", "month", "day", "reject_reason"))
-
-
-def bronze_columns(df: DataFrame) -> DataFrame:
-    """Project to the Bronze columns in their canonical order."""
-    return df.select(*BRONZE_COLUMNS)

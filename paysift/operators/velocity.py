@@ -81,7 +81,3 @@ def sender_burst_leaders(velocity: DataFrame, k: int = 20) -> DataFrame:
     top = g.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "sender_upi_id",
                       "max_velocity", "flagged_transactions", "transactions")
-
-
-def flag_column(velocity: Column, threshold: int = rules.VELOCITY_THRESHOLD) -> Column:
-    return velocity >= threshold

@@ -16,7 +16,6 @@ from paysift.schemas import SILVER_PARTITIONS
 @dataclass
 class SilverRunReport:
     bronze_rows: int
-    candidate_rows: int
     silver_rows_added: int
     silver_fraud_added: int
 
@@ -48,8 +47,7 @@ def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
     lake.write_silver(fresh, silver_path, mode="append")
     after_rows, after_fraud = _silver_totals(spark, silver_path)
     bronze_rows = bronze.select("year").agg(F.count(F.lit(1))).first()[0]
-    return SilverRunReport(bronze_rows=int(bronze_rows), candidate_rows=-1,
-                           silver_rows_added=after_rows - before_rows,
+    return SilverRunReport(bronze_rows=int(bronze_rows), silver_rows_added=after_rows - before_rows,
                            silver_fraud_added=after_fraud - before_fraud)
 
 

@@ -57,6 +57,5 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
-DELIVERY_KEY = ["message_id", "batch_id", "received_at"]
 
 CARD_FEATURES = [f"V{i}" for i in range(1, 29)]

@@ -13,8 +13,7 @@ Layout under one root (any Hadoop-compatible path):
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysift import rules
-from paysift.schemas import (BRONZE_COLUMNS, BRONZE_SCHEMA, LANDING_COLUMNS, SILVER_PARTITIONS,
-                             TRANSACTION_COLUMNS)
+from paysift.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LANDING_COLUMNS, SILVER_PARTITIONS
 
 
 def layer_path(root: str, layer: str) -> str:
@@ -107,13 +106,6 @@ def scan_gold(spark: SparkSession, root: str, metric: str) -> DataFrame:
     return spark.read.parquet(gold_path(root, metric))
 
 
-def transaction_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TRANSACTION_COLUMNS)
-
-
-def landing_columns_from(ts_col: str):
-    """year, month and day of a timestamp column (UTC session)."""
-    return {"year": F.year(ts_col), "month": F.month(ts_col), "day": F.dayofmonth(ts_col)}
 
 
 # --- Ingest sinks ---------------------------------------------------------------
