@@ -65,7 +65,9 @@ def fraud_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_replay(spark: SparkSession, folder: str, lake_root: str) -> None:
     """Route the whole message table as one batch and write every sink under load 'replay'."""
-    routed = routed_messages(spark, folder).persist()
+    # Rebalance before caching: adaptive execution sizes the cached partitions to the data,
+    # so each sink write runs as many tasks as the data needs, not one per shuffle partition.
+    routed = routed_messages(spark, folder).hint("rebalance").persist()
     try:
         streaming.write_batch_sinks(routed, lambda name: lake.layer_path(lake_root, name), "replay")
     finally:
@@ -156,7 +158,8 @@ def velocity_processing_time(spark: SparkSession, folder: str) -> DataFrame:
     """Sender velocity counted by the processing clock of each stream batch (not repeatable)."""
     paths = run_stream(spark, folder)
     out = f"{paths.checkpoints}/processing-velocity-out"
-    streaming.start_processing_time_velocity(spark, paths, out).awaitTermination()
+    with streaming.state_partitions(spark):
+        streaming.start_processing_time_velocity(spark, paths, out).awaitTermination()
     return spark.read.parquet(out)
 
 

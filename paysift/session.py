@@ -15,8 +15,13 @@ from pyspark.sql import SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC, make sure a checkpoint folder is set, ship the package."""
+    """Pin the session zone to UTC, make sure a checkpoint folder is set, ship the package.
+
+    Also lets adaptive execution size the partitions of cached plans (jobs cache a
+    routed batch before fanning it out to several sinks).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     checkpoint_root(spark)
     ship_package(spark)
     return spark

@@ -140,14 +140,22 @@ def write_fraud_alerts(df: DataFrame, root: str, load: str) -> None:
 
     The folder names are plain dates, which a partitioned write cannot produce, so one
     write runs per arrival date present in `df` (a stream batch spans a day or two).
+    The alerts are first clustered into one partition per day and cached, so each
+    write reads only the cached alerts.
     """
     alerts = df.select("transaction_id", "message_id", "received_at", "fraud_reason",
                        F.col("body").alias("payload"),
                        F.date_format("received_at", "yyyy/MM/dd").alias("_day"))
-    days = [r[0] for r in alerts.select("_day").distinct().collect()]
-    for day in sorted(days):
-        (alerts.filter(F.col("_day") == day).drop("_day")
-         .write.mode("overwrite").json(f"{root.rstrip('/')}/{day}/{load}"))
+    days = sorted(r[0] for r in alerts.select("_day").distinct().collect())
+    if not days:
+        return
+    alerts = alerts.repartition(len(days), "_day").persist()
+    try:
+        for day in days:
+            (alerts.filter(F.col("_day") == day).drop("_day")
+             .write.mode("overwrite").json(f"{root.rstrip('/')}/{day}/{load}"))
+    finally:
+        alerts.unpersist()
 
 
 def scan_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
