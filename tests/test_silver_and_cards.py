@@ -148,3 +148,16 @@ def test_card_csv_matches_parquet_positions(spark, data_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert list(got.row_index) == list(range(n))
     assert (got.Time.values == pdf.Time.values).all() and (got.Class.values == pdf.Class.values).all()
+
+
+def test_processing_clock_velocity_counts_events_per_sender(spark, data_dir):
+    from paysift.plans import ingest
+    out = ingest.velocity_processing_time(spark, f"{data_dir}/sf0.001").toPandas()
+    events = ingest.replay_ingest(spark, f"{data_dir}/sf0.001").toPandas()
+    assert len(out) == int(events.route.isin(["fraud", "clean"]).sum())
+    assert (out.velocity_count >= 1).all()
+    per_sender = out.groupby("sender_upi_id").size()
+    assert (out.velocity_count <= out.sender_upi_id.map(per_sender)).all()
+    # within a sender, counts grow with message_id among events processed at the same instant
+    for _, g in out.groupby(["sender_upi_id", "processed_at"]):
+        assert list(g.sort_values("message_id").velocity_count) == sorted(g.velocity_count)
