@@ -198,27 +198,6 @@ FROM silver s JOIN (
   GROUP BY transaction_id) c USING (transaction_id)
 """)
 
-REPORT_SQL = {
-    "platform_totals": PLATFORM_TOTALS_SQL,
-    "fraud_rate_by_bank": FRAUD_RATE_BY_BANK_SQL,
-    "top_categories_by_gmv": TOP_CATEGORIES_BY_GMV_SQL,
-    "app_market_share": APP_MARKET_SHARE_SQL,
-    "volume_by_city": VOLUME_BY_CITY_SQL,
-    "monthly_trend": MONTHLY_TREND_SQL,
-    "daily_volume": DAILY_VOLUME_SQL,
-    "hourly_profile": HOURLY_PROFILE_SQL,
-    "risk_band_summary": RISK_BAND_SUMMARY_SQL,
-    "failure_reason_breakdown": FAILURE_REASON_BREAKDOWN_SQL,
-    "top_merchants_by_value": TOP_MERCHANTS_BY_VALUE_SQL,
-    "silver_partition_sizes": SILVER_PARTITION_SIZES_SQL,
-    "fraud_only": FRAUD_ONLY_SQL,
-    "known_banks_only": KNOWN_BANKS_ONLY_SQL,
-    "enrich_bank": ENRICH_BANK_SQL,
-    "silver_quality_filter": SILVER_QUALITY_FILTER_SQL,
-    "silver_rejects": SILVER_REJECTS_SQL,
-    "unknown_bank_report": UNKNOWN_BANK_REPORT_SQL,
-    "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
-}
 
 DUPLICATE_TRANSACTIONS_REPORT_SQL = """
 SELECT transaction_id, CAST(count(*) AS BIGINT) AS copies,
@@ -254,8 +233,6 @@ SELECT landing_date, CAST(count(*) AS BIGINT) AS live_rows,
 FROM live GROUP BY landing_date
 """
 
-REPORT_SQL["duplicate_transactions_report"] = DUPLICATE_TRANSACTIONS_REPORT_SQL
-REPORT_SQL["late_arrivals"] = LATE_ARRIVALS_SQL
 
 
 # Gold tables without their run-time column (created_at), for tests.
@@ -306,3 +283,29 @@ SELECT amount_bucket, merchant_category_name, partition_month, CAST(count(*) AS
 FROM silver GROUP BY amount_bucket, merchant_category_name, partition_month
 """),
 }
+
+
+# Reference SQL per report query.
+REPORT_SQL = {
+    "platform_totals": PLATFORM_TOTALS_SQL,
+    "fraud_rate_by_bank": FRAUD_RATE_BY_BANK_SQL,
+    "top_categories_by_gmv": TOP_CATEGORIES_BY_GMV_SQL,
+    "app_market_share": APP_MARKET_SHARE_SQL,
+    "volume_by_city": VOLUME_BY_CITY_SQL,
+    "monthly_trend": MONTHLY_TREND_SQL,
+    "daily_volume": DAILY_VOLUME_SQL,
+    "hourly_profile": HOURLY_PROFILE_SQL,
+    "risk_band_summary": RISK_BAND_SUMMARY_SQL,
+    "failure_reason_breakdown": FAILURE_REASON_BREAKDOWN_SQL,
+    "top_merchants_by_value": TOP_MERCHANTS_BY_VALUE_SQL,
+    "silver_partition_sizes": SILVER_PARTITION_SIZES_SQL,
+    "fraud_only": FRAUD_ONLY_SQL,
+    "known_banks_only": KNOWN_BANKS_ONLY_SQL,
+    "enrich_bank": ENRICH_BANK_SQL,
+    "silver_quality_filter": SILVER_QUALITY_FILTER_SQL,
+    "silver_rejects": SILVER_REJECTS_SQL,
+    "unknown_bank_report": UNKNOWN_BANK_REPORT_SQL,
+    "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
+    "duplicate_transactions_report": DUPLICATE_TRANSACTIONS_REPORT_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+}
