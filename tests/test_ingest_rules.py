@@ -136,3 +136,25 @@ def test_velocity_matches_brute_force_on_message_table(spark, data_dir):
         "transaction_id", "sender_upi_id", "received_at", "message_id", "velocity_count").toPandas()
     want = brute_force_velocity(events)
     assert {r.transaction_id: r.velocity_count for r in events.itertuples()} == want
+
+
+def test_hot_sender_and_hot_transaction(spark):
+    """One sender sends 1,500 payments in an hour and one transaction is delivered 400 times."""
+    import random
+    rng = random.Random(7)
+    seconds = sorted(rng.uniform(0, 3600) for _ in range(1500))
+    bodies = [payload(transaction_id=f"hot{i}", sender_upi_id="busy@sbi") for i in range(1500)]
+    bodies += [payload(transaction_id="again", sender_upi_id="other@sbi")] * 400
+    times = [round(s, 6) for s in seconds] + [4000 + i for i in range(400)]
+    df = messages(spark, bodies, times)
+    routed = ingest.route_deliveries(df).toPandas()
+    assert (routed.route[routed.transaction_id == "again"] == "duplicate").sum() == 399
+    ev = routed[routed.sender_upi_id == "busy@sbi"].sort_values("message_id")
+    ts = [BASE + dt.timedelta(seconds=s) for s in times[:1500]]
+    want = []
+    for i, t in enumerate(ts):
+        lo = t - dt.timedelta(seconds=300)
+        want.append(sum(1 for j in range(i + 1) if ts[j] > lo))
+    assert list(ev.velocity_count) == want
+    # the busy sender's history is spread over its five-minute buckets, not one window partition
+    assert len({int((t - BASE).total_seconds() // 300) for t in ts}) >= 12
