@@ -64,3 +64,25 @@ def duplicate_transactions_report(bronze: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1)
             .select("transaction_id", "copies", "versions", "landing_days",
                     F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False)).alias("amounts_differ")))
+
+
+def conflicting_copies_report(usable: DataFrame) -> DataFrame:
+    """Transactions whose usable Bronze copies disagree with the copy Silver keeps.
+
+    For reconciliation: per transaction_id with at least one other usable copy whose
+    amount or status differs from the kept one, the kept amount and status, how many
+    usable copies there are, and how many differ in amount and in status (null-safe).
+    The kept copies come from the same grouped min as Silver and are joined back on
+    transaction_id, a join adaptive execution can split for a hot transaction.
+    """
+    rows = usable.select(*BRONZE_COLUMNS)
+    kept = keep_first_copy(rows).select("transaction_id", F.col("amount").alias("kept_amount"),
+                                        F.col("status").alias("kept_status"))
+    joined = rows.select("transaction_id", "amount", "status").join(kept, "transaction_id")
+    amount_differs = ~F.col("amount").eqNullSafe(F.col("kept_amount"))
+    status_differs = ~F.col("status").eqNullSafe(F.col("kept_status"))
+    return (joined.groupBy("transaction_id", "kept_amount", "kept_status")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count(F.when(amount_differs, F.lit(1))).alias("amount_conflicts"),
+                 F.count(F.when(status_differs, F.lit(1))).alias("status_conflicts"))
+            .filter((F.col("amount_conflicts") > 0) | (F.col("status_conflicts") > 0)))

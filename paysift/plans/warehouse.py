@@ -171,6 +171,10 @@ def duplicate_transactions_report(spark: SparkSession, folder: str) -> DataFrame
     return dedup.duplicate_transactions_report(_bronze(spark, folder))
 
 
+def conflicting_copies_report(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.conflicting_copies_report(quality.silver_quality_filter(_bronze(spark, folder)))
+
+
 def fraud_only(spark: SparkSession, folder: str) -> DataFrame:
     return silver_ops.fraud_only(silver_of(spark, folder))
 

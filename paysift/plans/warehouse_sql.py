@@ -285,6 +285,22 @@ FROM silver GROUP BY amount_bucket, merchant_category_name, partition_month
 }
 
 
+CONFLICTING_COPIES_REPORT_SQL = _with_silver("""
+, usable AS (
+  SELECT transaction_id, amount, status FROM bronze_events
+  WHERE transaction_id IS NOT NULL AND sender_bank_code IS NOT NULL AND "timestamp" IS NOT NULL
+    AND amount IS NOT NULL AND NOT isnan(amount) AND amount > 0 AND amount <= 200000
+)
+SELECT u.transaction_id, s.amount AS kept_amount, s.status AS kept_status, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(*) FILTER (WHERE u.amount IS DISTINCT FROM s.amount) AS BIGINT) AS amount_conflicts,
+       CAST(count(*) FILTER (WHERE u.status IS DISTINCT FROM s.status) AS BIGINT) AS status_conflicts
+FROM usable u JOIN silver s USING (transaction_id)
+GROUP BY u.transaction_id, s.amount, s.status
+HAVING count(*) FILTER (WHERE u.amount IS DISTINCT FROM s.amount) > 0
+    OR count(*) FILTER (WHERE u.status IS DISTINCT FROM s.status) > 0
+""")
+
+
 # Reference SQL per report query.
 REPORT_SQL = {
     "platform_totals": PLATFORM_TOTALS_SQL,
@@ -308,4 +324,5 @@ REPORT_SQL = {
     "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
     "duplicate_transactions_report": DUPLICATE_TRANSACTIONS_REPORT_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
+    "conflicting_copies_report": CONFLICTING_COPIES_REPORT_SQL,
 }
