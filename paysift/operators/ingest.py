@@ -154,3 +154,15 @@ def fraud_reason_summary(fraud: DataFrame) -> DataFrame:
     return (fraud.groupBy(F.date_format("received_at", "yyyy-MM").alias("arrival_month"), kind.alias("reason_kind"))
             .agg(F.count(F.lit(1)).alias("alerts"), scaled_sum("amount").alias("_cents"))
             .select("arrival_month", "reason_kind", "alerts", money("_cents").alias("total_amount_inr")))
+
+
+def fraud_alerts_by_hour(fraud: DataFrame) -> DataFrame:
+    """Fraud alerts per UTC arrival hour of day and sender bank: velocity and flag alerts, value at risk."""
+    velocity = F.col("fraud_reason").startswith("Velocity fraud")
+    return (fraud.groupBy(F.hour("received_at").alias("arrival_hour"), "sender_bank_code")
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 F.count(F.when(velocity, F.lit(1))).alias("velocity_alerts"),
+                 F.count(F.when(~velocity, F.lit(1))).alias("flag_alerts"),
+                 scaled_sum("amount").alias("_cents"))
+            .select("arrival_hour", "sender_bank_code", "alerts", "velocity_alerts", "flag_alerts",
+                    money("_cents").alias("total_amount_inr")))

@@ -61,6 +61,10 @@ def fraud_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.fraud_reason_summary(_fraud(spark, folder))
 
 
+def fraud_alerts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.fraud_alerts_by_hour(_fraud(spark, folder))
+
+
 # --- replay with sinks -------------------------------------------------------------
 
 def run_replay(spark: SparkSession, folder: str, lake_root: str) -> None:

@@ -135,3 +135,17 @@ def test_approximate_reports_within_bounds(spark, folder):
             lo = vals.index(v) + 1
             hi = n - vals[::-1].index(v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_fraud_alerts_by_hour_matches_routes(spark, folder):
+    from paysift.plans.ingest import routed_messages
+    fraud = routed_messages(spark, folder).filter("route = 'fraud'").select(
+        "received_at", "sender_bank_code", "fraud_reason", "amount").toPandas()
+    got = {(r.arrival_hour, r.sender_bank_code): r for r in ingest.fraud_alerts_by_hour(spark, folder).collect()}
+    assert sum(r.alerts for r in got.values()) == len(fraud)
+    for (hour, bank), g in fraud.groupby([fraud.received_at.dt.hour, "sender_bank_code"]):
+        r = got[(hour, bank)]
+        assert r.alerts == len(g)
+        assert r.velocity_alerts == int(g.fraud_reason.str.startswith("Velocity fraud").sum())
+        assert r.velocity_alerts + r.flag_alerts == r.alerts
+        assert abs(r.total_amount_inr - round(sum(round(a * 100) for a in g.amount) / 100, 2)) < 1e-9
