@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from paysift import rules
 from paysift.functions.money import money, scaled_sum
 from paysift.operators.decode import deliveries, parse_bodies, reject_columns, typed_fields
-from paysift.operators.velocity import velocity_counts
+from paysift.operators.velocity import velocity_counts, velocity_counts_sorted
 
 ROUTE_COLUMNS = ["message_id", "batch_id", "received_at", "transaction_id", "route", "reason",
                  "velocity_count"]
@@ -68,16 +68,18 @@ def rank_valid_deliveries(d: DataFrame) -> DataFrame:
 
 
 def route_deliveries(messages: DataFrame, seconds: int = rules.VELOCITY_WINDOW_SECONDS,
-                     threshold: int = rules.VELOCITY_THRESHOLD) -> DataFrame:
+                     threshold: int = rules.VELOCITY_THRESHOLD, velocity_strategy: str = "buckets") -> DataFrame:
     """Every delivery with its route, reason and (for fraud and clean) sender velocity.
 
-    Keeps the typed payload, body and fraud_reason for the sinks.  One scan; shuffles
+    Keeps the typed payload, body and fraud_reason for the sinks; `velocity_strategy`
+    "sorted" switches velocity to its global-sort form for bursty senders.  One scan; shuffles
     for identical deliveries, for each transaction's first delivery (a small aggregate
     and the join back), and for the sender's time buckets.
     """
     ranked = rank_valid_deliveries(checked_deliveries(messages))
     is_event = F.col("_rank") == 1
-    scored = velocity_counts(ranked, "sender_upi_id", "received_at", "message_id", seconds, counted=is_event)
+    count = velocity_counts_sorted if velocity_strategy == "sorted" else velocity_counts
+    scored = count(ranked, "sender_upi_id", "received_at", "message_id", seconds, counted=is_event)
     reason = fraud_reason(F.col("velocity_count"), F.col("is_fraud"), threshold)
     return (scored.withColumn("fraud_reason", F.when(is_event, reason))
             .withColumn("route", F.when(F.col("route").isNotNull(), F.col("route"))

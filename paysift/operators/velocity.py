@@ -54,17 +54,19 @@ def velocity_counts(df: DataFrame, key: str, time_col: str, tie_col: str,
 
 
 def velocity_count(silver: DataFrame, seconds: int = rules.VELOCITY_WINDOW_SECONDS,
-                   threshold: int = rules.VELOCITY_THRESHOLD) -> DataFrame:
+                   threshold: int = rules.VELOCITY_THRESHOLD, strategy: str = "buckets") -> DataFrame:
     """Per Silver row, the sender's payments in the trailing window of event time, and the flag.
 
     event_time reads the timestamp text (offsets honoured, no offset meaning UTC);
     date-only or junk text gives null.  Ties at the same instant are broken by
-    transaction_id.
+    transaction_id.  `strategy` "sorted" uses the global-sort form, for histories in
+    which one sender has very many payments inside a single window.
     """
     from paysift.functions.timeparse import event_time
     events = silver.select("transaction_id", "sender_upi_id",
                            event_time("timestamp").alias("event_time"))
-    counted = velocity_counts(events, "sender_upi_id", "event_time", "transaction_id", seconds)
+    count = velocity_counts_sorted if strategy == "sorted" else velocity_counts
+    counted = count(events, "sender_upi_id", "event_time", "transaction_id", seconds)
     return counted.select("transaction_id", "sender_upi_id", "event_time", "velocity_count",
                           (F.col("velocity_count") >= threshold).alias("flagged"))
 
@@ -81,3 +83,47 @@ def sender_burst_leaders(velocity: DataFrame, k: int = 20) -> DataFrame:
     top = g.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "sender_upi_id",
                       "max_velocity", "flagged_transactions", "transactions")
+
+
+def velocity_counts_sorted(df: DataFrame, key: str, time_col: str, tie_col: str,
+                           seconds: int = rules.VELOCITY_WINDOW_SECONDS,
+                           out: str = "velocity_count", counted: Column | None = None) -> DataFrame:
+    """The same counts as `velocity_counts`, for data where one sender bursts within a window.
+
+    A row's count is D(last row with its time and tie) - D(probe at t - window), where D is
+    the running number of rows in one global sort by (sender, time, tie) and a probe is a
+    marker placed after every row of the sender at or before t - window.  The sort is
+    range-partitioned, so a hot sender is split across as many tasks as its rows need;
+    running counts are taken per sorted partition plus that partition's offset.  Costs a
+    global sort, two checkpoints and two joins, so it is meant for heavily skewed input.
+    """
+    width = seconds * 1_000_000
+    countable = F.col(key).isNotNull() & F.col(time_col).isNotNull()
+    if counted is not None:
+        countable = countable & F.coalesce(counted, F.lit(False))
+    base = (df.withColumns({"_rid": F.monotonically_increasing_id(), "_cnt": countable,
+                            "_us": F.unix_micros(F.col(time_col).cast("timestamp"))})
+            .checkpoint())
+    events = base.filter(F.col("_cnt"))
+    data = events.select("_rid", F.col(key).cast("string").alias("_k"), "_us",
+                         F.col(tie_col).alias("_t"), F.lit(0).alias("_p"))
+    probes = events.select("_rid", F.col(key).cast("string").alias("_k"), (F.col("_us") - width).alias("_us"),
+                           F.lit(None).cast(data.schema["_t"].dataType).alias("_t"), F.lit(1).alias("_p"))
+    ordered = (data.unionByName(probes).orderBy("_k", "_us", "_p", "_t")
+               .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+               .checkpoint())
+    per_part = ordered.groupBy("_pid").agg(F.count(F.when(F.col("_p") == 0, F.lit(1))).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per sorted partition: a bound known from the partitioning, safe to broadcast
+    offsets = F.broadcast(per_part.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    running = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (ordered.join(offsets, "_pid")
+              .withColumn("_d", F.col("_off") + F.sum(1 - F.col("_p")).over(running)))
+    peers = Window.partitionBy("_k", "_us", "_t")
+    upto = (ranked.filter(F.col("_p") == 0)
+            .select("_rid", F.max("_d").over(peers).alias("_upto")))
+    floor_ = ranked.filter(F.col("_p") == 1).select("_rid", F.col("_d").alias("_floor"))
+    counts = upto.join(floor_, "_rid").select("_rid", (F.col("_upto") - F.col("_floor")).alias(out))
+    return (base.join(counts, "_rid", "left")
+            .withColumn(out, F.when(F.col("_cnt"), F.col(out)))
+            .drop("_rid", "_cnt", "_us"))

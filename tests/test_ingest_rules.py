@@ -148,6 +148,10 @@ def test_hot_sender_and_hot_transaction(spark):
     times = [round(s, 6) for s in seconds] + [4000 + i for i in range(400)]
     df = messages(spark, bodies, times)
     routed = ingest.route_deliveries(df).toPandas()
+    sorted_form = ingest.route_deliveries(df, velocity_strategy="sorted").toPandas()
+    key = ["message_id"]
+    assert routed.sort_values(key)[["route", "velocity_count"]].astype(str).values.tolist() == \
+        sorted_form.sort_values(key)[["route", "velocity_count"]].astype(str).values.tolist()
     assert (routed.route[routed.transaction_id == "again"] == "duplicate").sum() == 399
     ev = routed[routed.sender_upi_id == "busy@sbi"].sort_values("message_id")
     ts = [BASE + dt.timedelta(seconds=s) for s in times[:1500]]

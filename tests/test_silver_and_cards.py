@@ -181,3 +181,12 @@ def test_stream_sinks_hold_each_delivery_once_after_restart(spark, data_dir):
                                                            ["valid", "fraud", "invalid", "errors", "duplicates"]]).first()
     assert counters.valid == n["clean"] and counters.errors == n.get("error", 0)
     assert counters.duplicates == n.get("duplicate", 0)
+
+
+def test_sorted_velocity_equals_bucketed(spark, data_dir):
+    from paysift.plans.warehouse import silver_of
+    silver = silver_of(spark, f"{data_dir}/sf0.01", ["transaction_id", "sender_upi_id", "timestamp"])
+    a = velocity.velocity_count(silver).toPandas().set_index("transaction_id").sort_index()
+    b = velocity.velocity_count(silver, strategy="sorted").toPandas().set_index("transaction_id").sort_index()
+    assert a.velocity_count.astype(str).equals(b.velocity_count.astype(str))
+    assert a.flagged.astype(str).equals(b.flagged.astype(str))
