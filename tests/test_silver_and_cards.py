@@ -190,3 +190,21 @@ def test_sorted_velocity_equals_bucketed(spark, data_dir):
     b = velocity.velocity_count(silver, strategy="sorted").toPandas().set_index("transaction_id").sort_index()
     assert a.velocity_count.astype(str).equals(b.velocity_count.astype(str))
     assert a.flagged.astype(str).equals(b.flagged.astype(str))
+
+
+def test_stream_dedup_and_velocity_views_match_replay(spark, data_dir):
+    from pyspark.sql import functions as F
+    from paysift.plans import ingest
+    folder = f"{data_dir}/sf0.001"
+    routes = ingest.replay_ingest(spark, folder)
+    valid = routes.filter(F.col("route").isin("fraud", "clean", "duplicate"))
+    copies = {r.transaction_id: r["count"] for r in valid.groupBy("transaction_id").count().collect()}
+    firsts = {r.transaction_id: r for r in routes.filter(F.col("route").isin("fraud", "clean")).collect()}
+    dedup = ingest.stream_dedup(spark, folder).collect()
+    assert len(dedup) == len(firsts)
+    for r in dedup:
+        f = firsts[r.transaction_id]
+        assert (r.message_id, r.batch_id, r.received_at) == (f.message_id, f.batch_id, f.received_at)
+        assert r.copies == copies[r.transaction_id]
+    vel = {r.transaction_id: r.velocity_count for r in ingest.stream_velocity(spark, folder).collect()}
+    assert vel == {t: f.velocity_count for t, f in firsts.items()}
