@@ -301,6 +301,38 @@ HAVING count(*) FILTER (WHERE u.amount IS DISTINCT FROM s.amount) > 0
 """)
 
 
+ENRICH_MERCHANT_SQL = _with_silver("""
+SELECT s.transaction_id, s.merchant_category_code,
+       COALESCE(s.merchant_category_name, m.category_name) AS merchant_category_name,
+       COALESCE(s.merchant_tier, m.merchant_tier) AS merchant_tier, m.mcc_code IS NOT NULL AS matched
+FROM silver s LEFT JOIN dim_merchant m ON s.merchant_category_code = m.mcc_code
+""")
+
+APP_LEADERBOARD_SQL = _with_silver("""
+SELECT upi_app, CAST(count(*) AS BIGINT) AS total_transactions, sum(cents) / 100.0 AS total_value_inr,
+       CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count
+FROM silver GROUP BY upi_app, partition_year, partition_month
+ORDER BY total_transactions DESC
+""")
+
+BANK_FAILURE_RANKING_SQL = _with_silver(f"""
+, bp AS (
+  SELECT sender_bank_code, partition_year, partition_month, count(*) AS n,
+         count(*) FILTER (WHERE status = 'failed') AS fails
+  FROM silver GROUP BY sender_bank_code, partition_year, partition_month
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY partition_year, partition_month
+                               ORDER BY fails * 1.0 / n DESC, fails DESC, sender_bank_code) AS rnk
+  FROM bp WHERE sender_bank_code IS NOT NULL AND partition_year IS NOT NULL AND partition_month IS NOT NULL
+)
+SELECT r.partition_year, r.partition_month, CAST(r.rnk AS INTEGER) AS rank, r.sender_bank_code, b.bank_name,
+       {_half_up("100000 * r.fails", "r.n")} / 1000.0 AS failure_rate_pct,
+       CAST(r.fails AS BIGINT) AS failed_count, CAST(r.n AS BIGINT) AS total_transactions
+FROM ranked r LEFT JOIN dim_bank b ON r.sender_bank_code = b.bank_code
+WHERE r.rnk <= 5
+""")
+
+
 # Reference SQL per report query.
 REPORT_SQL = {
     "platform_totals": PLATFORM_TOTALS_SQL,
@@ -325,4 +357,7 @@ REPORT_SQL = {
     "duplicate_transactions_report": DUPLICATE_TRANSACTIONS_REPORT_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "conflicting_copies_report": CONFLICTING_COPIES_REPORT_SQL,
+    "enrich_merchant": ENRICH_MERCHANT_SQL,
+    "app_leaderboard": APP_LEADERBOARD_SQL,
+    "bank_failure_ranking": BANK_FAILURE_RANKING_SQL,
 }

@@ -53,3 +53,11 @@ def test_layer_sums_add_up(spark, folder):
         assert df.agg({"total_transactions": "sum"}).first()[0] == n
     amounts = warehouse.gold_amount_distribution(spark, folder)
     assert amounts.agg({"transaction_count": "sum"}).first()[0] == n
+
+
+@pytest.mark.parametrize("name", ["source_profile", "scan_dimensions"])
+def test_card_and_dimension_queries_match_reference_sql(spark, folder, name):
+    from paysift.plans import cards
+    from paysift.plans.cards_sql import CARDS_SQL
+    df = getattr(cards, name)(spark, folder)
+    assert rows_of_spark(df) == rows_of_duck(duck(folder), CARDS_SQL[name], df.columns)
