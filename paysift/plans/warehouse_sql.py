@@ -333,6 +333,75 @@ WHERE r.rnk <= 5
 """)
 
 
+_GOLD_ROW_COUNTS = """
+  SELECT 'daily_gmv' AS metric_type, CAST(count(*) AS BIGINT) AS row_count FROM (
+    SELECT DISTINCT merchant_category_name, partition_year, partition_month FROM silver)
+  UNION ALL SELECT 'bank_performance', CAST(count(*) AS BIGINT) FROM (
+    SELECT DISTINCT sender_bank_code, partition_year, partition_month FROM silver)
+  UNION ALL SELECT 'fraud_summary', CAST(count(*) AS BIGINT) FROM (
+    SELECT DISTINCT city, merchant_category_name, upi_app FROM silver WHERE is_fraud)
+  UNION ALL SELECT 'upi_market_share', CAST(count(*) AS BIGINT) FROM (
+    SELECT DISTINCT upi_app, partition_year, partition_month FROM silver)
+  UNION ALL SELECT 'amount_distribution', CAST(count(*) AS BIGINT) FROM (
+    SELECT DISTINCT amount_bucket, merchant_category_name, partition_month FROM silver)
+"""
+
+SILVER_TO_GOLD_SQL = _with_silver(_GOLD_ROW_COUNTS)
+
+LAYER_COUNTS_SQL = _with_silver(f"""
+, gold AS ({_GOLD_ROW_COUNTS})
+SELECT 'bronze' AS layer, 'transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(NULL AS BIGINT) AS fraud_count FROM bronze_events
+UNION ALL
+SELECT 'silver', 'transactions', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) FROM silver
+UNION ALL
+SELECT 'gold', metric_type, row_count, CAST(NULL AS BIGINT) FROM gold
+""")
+
+REGISTER_CATALOG_SQL = _with_silver(f"""
+, gold AS ({_GOLD_ROW_COUNTS})
+SELECT 'bronze' AS database, 'transactions' AS table_name, ['year', 'month', 'day'] AS partition_columns,
+       CAST(count(*) AS BIGINT) AS row_count FROM bronze_events
+UNION ALL
+SELECT 'silver', 'transactions', ['partition_year', 'partition_month', 'partition_bank'],
+       CAST(count(*) AS BIGINT) FROM silver
+UNION ALL
+SELECT 'gold', metric_type, CAST([] AS VARCHAR[]), row_count FROM gold
+""")
+
+VELOCITY_COUNT_SQL = _with_silver(r"""
+, ev AS (
+  SELECT transaction_id, sender_upi_id,
+    CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?')
+         THEN try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\d{2}:?\d{2})$') THEN "timestamp"
+                            ELSE "timestamp" || '+00:00' END AS TIMESTAMPTZ) END AS et
+  FROM silver
+), counted AS (
+  SELECT transaction_id, sender_upi_id, et,
+    count(*) OVER (PARTITION BY sender_upi_id ORDER BY et
+                   RANGE BETWEEN INTERVAL 299999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+    - count(*) OVER (PARTITION BY sender_upi_id, et)
+    + count(*) OVER (PARTITION BY sender_upi_id, et ORDER BY transaction_id
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vc
+  FROM ev WHERE et IS NOT NULL AND sender_upi_id IS NOT NULL
+)
+SELECT e.transaction_id, e.sender_upi_id, CAST(e.et AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_time,
+       CAST(c.vc AS BIGINT) AS velocity_count, c.vc >= 5 AS flagged
+FROM ev e LEFT JOIN counted c USING (transaction_id)
+""")
+
+SENDER_BURST_LEADERS_SQL = VELOCITY_COUNT_SQL.replace(
+    "SELECT e.transaction_id, e.sender_upi_id, CAST(e.et AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_time,\n"
+    "       CAST(c.vc AS BIGINT) AS velocity_count, c.vc >= 5 AS flagged\n"
+    "FROM ev e LEFT JOIN counted c USING (transaction_id)\n",
+    "SELECT CAST(row_number() OVER (ORDER BY max(vc) DESC, count(*) FILTER (WHERE vc >= 5) DESC,\n"
+    "                              sender_upi_id) AS INTEGER) AS rank,\n"
+    "       sender_upi_id, CAST(max(vc) AS BIGINT) AS max_velocity,\n"
+    "       CAST(count(*) FILTER (WHERE vc >= 5) AS BIGINT) AS flagged_transactions,\n"
+    "       CAST(count(*) AS BIGINT) AS transactions\n"
+    "FROM counted GROUP BY sender_upi_id QUALIFY rank <= 20\n")
+
+
 # Reference SQL per report query.
 REPORT_SQL = {
     "platform_totals": PLATFORM_TOTALS_SQL,
@@ -360,4 +429,9 @@ REPORT_SQL = {
     "enrich_merchant": ENRICH_MERCHANT_SQL,
     "app_leaderboard": APP_LEADERBOARD_SQL,
     "bank_failure_ranking": BANK_FAILURE_RANKING_SQL,
+    "silver_to_gold": SILVER_TO_GOLD_SQL,
+    "layer_counts": LAYER_COUNTS_SQL,
+    "register_catalog": REGISTER_CATALOG_SQL,
+    "velocity_count": VELOCITY_COUNT_SQL,
+    "sender_burst_leaders": SENDER_BURST_LEADERS_SQL,
 }
