@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from paysift import session
 from paysift.llm import toxicity
 from paysift.llm.decontaminate import benchmark_passages
-from paysift.llm.documents import KEY, TEXT, row_key, score_texts, stored
+from paysift.llm.documents import KEY, TEXT, packed, score_texts, stored
 from paysift.llm.mixture import mixed_documents
 from paysift.llm.repeated_text import remove_repeated_text
 from paysift.llm.similar_documents import similar_documents
@@ -22,15 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity is 0.5 or more."""
     session.prepare(spark)
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_texts(docs.select("*", F.col("text").alias(TEXT)), model.score, {"_toxicity": pa.float64()})
-    return scored.where("_toxicity < 0.5").select(docs.columns)
+    scored = score_texts(docs.select(F.struct("*").alias("_row"), F.col("text").alias(TEXT)), model.score, {"toxicity": pa.float64()})
+    return scored.where("toxicity < 0.5").select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of repeated rows."""
     session.prepare(spark)
     kept = similar_documents(spark, docs).where("stays").select(KEY)
-    return docs.withColumn(KEY, row_key()).join(kept, KEY).dropDuplicates([KEY]).select(docs.columns)
+    return packed(docs).join(kept, KEY).dropDuplicates([KEY]).select("_row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,17 +41,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     session.prepare(spark)
     left = remove_repeated_text(spark, docs).where("n_removed > 0").dropDuplicates([KEY])
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(whole)
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return (docs.withColumn(KEY, row_key()).join(left.select(KEY, "kept"), KEY, "left")
-            .select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns]))
+    cut = F.col("_row").withField("text", whole).withField("n_chars", F.length(whole).cast("long"))
+    return (packed(docs).join(left.select(KEY, "kept"), KEY, "left")
+            .select(F.when(F.col("kept").isNull(), F.col("_row")).otherwise(cut).alias("_row")).select("_row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     session.prepare(spark)
     leaks = stored(spark, benchmark_passages(spark, docs, read_table(spark, sf_dir, "benchmark")).select(KEY).distinct(), "leaks")
-    return docs.withColumn(KEY, row_key()).join(leaks, KEY, "left_anti").select(docs.columns)
+    return packed(docs).join(leaks, KEY, "left_anti").select("_row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

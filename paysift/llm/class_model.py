@@ -126,12 +126,11 @@ def train_class_model(spark: SparkSession, texts: DataFrame, clustered: int = 51
 
     counts = stored(spark, texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n, types, singles = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    cut = counts.orderBy(F.desc("n"), "word").limit(held).toPandas()
-    if END not in cut["word"].to_numpy().view(np.uint64):
-        cut = pd.concat([pd.DataFrame({"word": [int(END)], "n": [1]}), cut]).iloc[:held]
+    cut = counts.orderBy(F.desc(F.col("word") == int(END)), F.desc("n"), "word").limit(held).toPandas()
+    if not len(cut):
+        cut = pd.DataFrame({"word": [int(END)], "n": [1]})
     known = cut["word"].to_numpy(np.int64).view(np.uint64)
-    top = known[:clustered] if END in known[:clustered] else np.append(known[:clustered - 1], END)
-    top, order = np.sort(top), np.argsort(known)
+    top, order = np.sort(known[:clustered]), np.argsort(known)
     known, number = known[order], cut["n"].to_numpy(np.int64)[order]
     end, width = int(_find(top, np.array([END]))[0]), len(top) + 1
 

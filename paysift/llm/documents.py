@@ -1,7 +1,8 @@
 """Shared steps of the document operators: row keys, label folds, and tables written for reuse."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from paysift.session import work_folder
 
@@ -19,6 +20,11 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                        F.coalesce(F.col(text_col), F.lit("")).alias(TEXT))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The key beside the whole row as one struct, so that no column of the input can clash."""
+    return docs.select(row_key().alias(KEY), F.struct("*").alias("_row"))
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A steady fold number of a document, from the CRC of its id written as text."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(-1)).cast("int")
@@ -57,6 +63,5 @@ def score_texts(rows: DataFrame, scorer, outputs: dict[str, pa.DataType]) -> Dat
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*names, *outputs])
 
     names = rows.columns[:-1]
-    kinds = {pa.float64(): "double", pa.string(): "string", pa.int64(): "long"}
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
-    return rows.mapInArrow(run, ", ".join(schema + [f"`{n}` {kinds[t]}" for n, t in outputs.items()]))
+    added = [T.StructField(n, from_arrow_type(t)) for n, t in outputs.items()]
+    return rows.mapInArrow(run, T.StructType(rows.schema.fields[:-1] + added))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
-from paysift.llm.documents import KEY, row_key, stored
+from paysift.llm.documents import KEY, packed, row_key, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -128,13 +128,11 @@ def first_words(text: Column, words: Column) -> Column:
 def mixed_documents(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """The mix itself: one row per drawn copy with its shard, shuffled inside each shard.
 
-    A copy that is cut keeps its first words and its new length.  Extra columns stay.
+    A copy that is cut keeps its first words and its new length.  Extra columns stay; one named shard is replaced.
     """
     drawn = (draw_mixture(spark, docs, **options).where("taken > 0").dropDuplicates([KEY])
-             .select(KEY, F.col("size").alias("_size"), F.posexplode("copies").alias("_copy", "_drawn")))
-    kept = [F.col(c) for c in docs.columns if c not in ("text", "n_chars", "shard")]
-    joined = docs.withColumn(KEY, row_key()).join(drawn, KEY)
-    text = F.when(F.col("_drawn.words") < F.col("_size"), first_words(F.col("text"), F.col("_drawn.words"))).otherwise(F.col("text"))
-    return (joined.select(*kept, text.alias("text"), F.length(text).cast("long").alias("n_chars"),
-                          F.col("_drawn.shard").alias("shard"), F.xxhash64(KEY, "_copy").alias("_order"))
-            .repartition("shard").sortWithinPartitions("shard", "_order").drop("_order"))
+             .select(KEY, "size", F.posexplode("copies").alias("copy", "drawn")))
+    text = F.when(F.col("drawn.words") < F.col("size"), first_words(F.col("_row.text"), F.col("drawn.words"))).otherwise(F.col("_row.text"))
+    row = F.col("_row").withField("text", text).withField("n_chars", F.length(text).cast("long")).withField("shard", F.col("drawn.shard"))
+    return (packed(docs).join(drawn, KEY).select(F.col("drawn.shard").alias("_to"), F.xxhash64(KEY, "copy").alias("_order"), row.alias("_row"))
+            .repartition("_to").sortWithinPartitions("_to", "_order").select("_row.*"))

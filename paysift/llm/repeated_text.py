@@ -115,7 +115,7 @@ def _without_spans(batches):
             [KEY, "n_kept", "n_removed", "n_spans", "kept"])
 
 
-def repeated_spans(spark: SparkSession, docs: DataFrame, width: int = 200, gram: int = 24,
+def repeated_spans(spark: SparkSession, docs: DataFrame, width: int = 200, gram: int = 48,
                    shard_bytes: int = 1 << 20) -> DataFrame:
     """(key, spans): the byte ranges of each document that repeat; they may overlap."""
     texts = keyed(docs)

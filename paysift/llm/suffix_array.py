@@ -13,7 +13,7 @@ from paysift.llm.hashing import powers
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Positions of all suffixes, ordered by at least their first `depth` symbols."""
-    s = symbols.astype(np.int64)
+    s = symbols.astype(np.int16 if symbols.max(initial=0) < 1 << 15 else np.int64)
     n = len(s)
     if n < 2:
         return np.arange(n)
@@ -38,7 +38,7 @@ def _sort_leftmost(s, smaller, leftmost, depth):
     end = np.append(leftmost[1:] + 1, n)
     power, inverse = powers(n + 1)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum((s + 1).astype(np.uint64) * power[:-1], out=total[1:])
+    np.cumsum((s.astype(np.uint64) + np.uint64(1)) * power[:-1], out=total[1:])
     content = (total[end] - total[leftmost]) * inverse[leftmost]
     length = end - leftmost
     fresh = (content[order][1:] != content[order][:-1]) | (length[order][1:] != length[order][:-1])
@@ -97,15 +97,22 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, cap: int) -> np.ndar
     """For every position, the longest prefix its suffix shares with a neighbour in `order`,
     up to `cap` symbols and to the next 0, which ends a text: the permuted common-prefix array, looking both ways."""
     n = len(order)
-    padded = np.concatenate((symbols.astype(np.int64), np.zeros(cap + 1, np.int64)))
+    values = np.concatenate((symbols.astype(np.int64), np.zeros(cap + 8, np.int64)))
     left, right = order[:-1], order[1:]
     shared = np.zeros(max(n - 1, 0), np.int64)
-    alive = np.arange(n - 1) if n > 1 else np.zeros(0, np.int64)
-    for k in range(cap):
-        alive = alive[(padded[left[alive] + k] == padded[right[alive] + k]) & (padded[left[alive] + k] > 0)]
+    alive = np.arange(max(n - 1, 0))
+    width = 4
+    words = sum(values[k:k + n + cap] << (16 * k) for k in range(width))
+    ended = np.minimum.accumulate(np.where(values == 0, np.arange(len(values)), len(values))[::-1])[::-1]
+    for k in range(0, cap, width):
+        alive = alive[words[left[alive] + k] == words[right[alive] + k]]
         if not len(alive):
             break
-        shared[alive] += 1
+        shared[alive] += width
+    for _ in range(width - 1):
+        more = (shared < cap) & (values[left + shared] == values[right + shared])
+        shared[more] += 1
+    shared = np.minimum(np.minimum(shared, cap), np.minimum(ended[left] - left, ended[right] - right))
     longest = np.zeros(n, np.int64)
     longest[left] = shared
     longest[right] = np.maximum(longest[right], shared)
