@@ -116,7 +116,7 @@ class ClassModel:
 
 
 def train_class_model(spark: SparkSession, texts: DataFrame, clustered: int = 512, classes: int = 32,
-                      held: int = 1_000_000) -> tuple[ClassModel, DataFrame]:
+                      held: int = 400_000) -> tuple[ClassModel, DataFrame]:
     """Count all texts (key, text), cluster the most frequent words, and return the model and
     the table of all word counts.  The `held` most frequent words travel with the model."""
     def count(batches):
@@ -126,7 +126,7 @@ def train_class_model(spark: SparkSession, texts: DataFrame, clustered: int = 51
 
     counts = stored(spark, texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n, types, singles = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    cut = counts.orderBy(F.desc(F.col("word") == int(END)), F.desc("n"), "word").limit(held).toPandas()
+    cut = counts.orderBy(F.desc(F.col("word") == int(END)), F.desc("n"), "word").limit(held).toArrow().to_pandas()
     if not len(cut):
         cut = pd.DataFrame({"word": [int(END)], "n": [1]})
     known = cut["word"].to_numpy(np.int64).view(np.uint64)
@@ -144,7 +144,7 @@ def train_class_model(spark: SparkSession, texts: DataFrame, clustered: int = 51
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
 
-    rows = texts.mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     pairs = np.zeros(width * width)
     pairs[rows["pair"].to_numpy(np.int64)] = rows["n"]
     return ClassModel(known, number, top, pairs.reshape(width, width)[:-1], min(classes, len(top)), n, types, singles), counts

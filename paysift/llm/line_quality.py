@@ -120,7 +120,9 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, ridge: float = 1
     rate = (labels.sum() + 1) / (len(labels) + 2)
     if labels.min(initial=1) == labels.max(initial=0) or not len(labels):
         return LineModel(np.zeros(0), np.zeros((2, 2)), 0.0, float(np.log(rate / (1 - rate))))
-    x, length, lines = line_features(pa.array(texts, pa.large_string()))
+    parts = [line_features(pa.array(texts[at:at + 500], pa.large_string())) for at in range(0, len(texts), 500)]
+    x, length = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    lines = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))))
     y = np.repeat(labels, np.diff(lines))
     kept = np.zeros((2, 2))
     for label in (0, 1):
@@ -142,10 +144,10 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, ridge: float = 1
     return LineModel(theta[:-4], moves, float(a[0]), float(a[1]))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 6_000, folds: int = 5, held_out: int = 0) -> LineModel:
-    """Fit on at most `rows` labelled documents (about 25 MB of text) outside the held-out fold."""
-    sample = labelled_sample(docs, labels, "quality", folds, held_out, rows).toPandas().sort_values("doc_id")
-    return fit(sample[TEXT].tolist(), sample["_label"].to_numpy())
+def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 5_000, folds: int = 5, held_out: int = 0) -> LineModel:
+    """Fit on at most `rows` labelled documents (about 20 MB of text) outside the held-out fold."""
+    sample = labelled_sample(docs, labels, "quality", folds, held_out, rows).toArrow().sort_by("doc_id")
+    return fit(sample[TEXT].to_pylist(), sample["_label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:

@@ -29,6 +29,7 @@ IDENTITY_TERMS = (
     ("immigrant", "native"), ("immigrants", "natives"), ("disabled", "deaf", "blind"),
 )
 STEMS = (0, 4, 5)
+CHUNK = 500
 
 
 @dataclass
@@ -71,11 +72,14 @@ def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _telling_features(texts: pa.Array, labels: np.ndarray, most: int) -> np.ndarray:
     """The features whose share differs most between the classes, by a two-proportion z score."""
-    seen = []
-    for h, at in _hashed(texts):
-        frame = pd.DataFrame({"h": h, "d": np.repeat(np.arange(len(labels)), np.diff(at))}).drop_duplicates()
-        seen.append(frame.assign(y=labels[frame["d"]]).groupby("h")["y"].agg(["size", "sum"]))
-    seen = pd.concat(seen)
+    seen = pd.DataFrame({"size": [], "sum": []})
+    for at in range(0, len(labels), CHUNK):
+        parts = [seen] if len(seen) else []
+        for h, words in _hashed(texts.slice(at, CHUNK)):
+            doc = np.repeat(np.arange(len(words) - 1), np.diff(words))
+            frame = pd.DataFrame({"h": h, "d": doc}).drop_duplicates()
+            parts.append(frame.assign(y=labels[at:at + CHUNK][frame["d"]]).groupby("h")["y"].agg(["size", "sum"]))
+        seen = pd.concat(parts).groupby(level=0).sum()
     seen = seen[seen["size"] >= 3]
     n, toxic = len(labels), labels.sum()
     share = seen["size"] / n
@@ -105,7 +109,8 @@ def fit(texts: list[str], labels: np.ndarray, penalty: float = 10.0, features: i
 
     def matrix(column):
         x = np.zeros((len(column), len(chosen)), np.float32)
-        x[_present(column, chosen)] = 1
+        for at in range(0, len(column), CHUNK):
+            x[at:at + CHUNK][_present(column.slice(at, CHUNK), chosen)] = 1
         return x
 
     x = matrix(arrow)
@@ -125,11 +130,11 @@ def fit(texts: list[str], labels: np.ndarray, penalty: float = 10.0, features: i
     return ToxicityModel(chosen, w[:-1].astype(float), float(w[-1]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 10_000, folds: int = 5,
+def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6_000, folds: int = 5,
                    held_out: int = 0) -> ToxicityModel:
-    """Fit on at most `rows` labelled documents (about 40 MB of text) outside the held-out fold."""
-    sample = labelled_sample(docs, labels, "toxic", folds, held_out, rows).toPandas().sort_values("doc_id")
-    return fit(sample[TEXT].tolist(), sample["_label"].to_numpy())
+    """Fit on at most `rows` labelled documents (about 25 MB of text) outside the held-out fold."""
+    sample = labelled_sample(docs, labels, "toxic", folds, held_out, rows).toArrow().sort_by("doc_id")
+    return fit(sample[TEXT].to_pylist(), sample["_label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
