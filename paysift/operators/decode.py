@@ -74,6 +74,12 @@ def _raw_text(name: str) -> Column:
     return F.get_json_object(F.col("body"), f"$.{name}")
 
 
+def amount_text() -> Column:
+    """The amount exactly as the body writes it; parsing would turn 12.50 into 12.5."""
+    written = F.regexp_extract(F.col("body"), r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.coalesce(F.nullif(written, F.lit("")), _raw_text("amount"))
+
+
 def reject_columns(df: DataFrame) -> DataFrame:
     """Add reject_code and reject_reason: the first ingest rule a parsed payload breaks.
 
@@ -98,7 +104,7 @@ def reject_columns(df: DataFrame) -> DataFrame:
     code = (code.when(not_number, "not_a_number").when(bad_amount, "invalid_amount")
             .when(unknown_bank, "unknown_bank").when(bad_currency, "invalid_currency"))
     reason = (reason.when(not_number, "Amount not a number")
-              .when(bad_amount, F.concat(F.lit("Invalid amount: "), _raw_text("amount")))
+              .when(bad_amount, F.concat(F.lit("Invalid amount: "), amount_text()))
               .when(unknown_bank, F.concat(F.lit("Unknown bank: "), F.coalesce(bank, _raw_text("sender_bank_code"))))
               .when(bad_currency, F.concat(F.lit("Invalid currency: "), F.coalesce(cur, _raw_text("currency")))))
     return df.withColumns({"reject_code": F.when(F.col("parsed"), code),

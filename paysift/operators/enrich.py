@@ -1,7 +1,8 @@
 """Lookups against the fixed bank and merchant-category reference tables.
 
 The dimensions have a fixed, small size (tens of rows), checked by `bounded`
-before they are broadcast; every join keeps the fact side's partitioning.
+before they are broadcast; every join keeps the fact side's partitioning
+and all its columns.
 """
 
 from pyspark.sql import DataFrame, functions as F
@@ -20,9 +21,8 @@ def enrich_bank(df: DataFrame, banks: DataFrame) -> DataFrame:
     dim = bounded(banks.select(F.col("bank_code").alias("_code"), F.col("bank_name").alias("_name"),
                                F.lit(True).alias("_hit")))
     j = df.join(dim, df["sender_bank_code"] == dim["_code"], "left")
-    return j.select("transaction_id", "sender_bank_code",
-                    F.coalesce(F.col("sender_bank_name"), F.col("_name")).alias("sender_bank_name"),
-                    F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"))
+    return (j.withColumn("sender_bank_name", F.coalesce("sender_bank_name", "_name"))
+            .withColumn("matched", F.coalesce("_hit", F.lit(False))).drop("_code", "_name", "_hit"))
 
 
 def enrich_merchant(df: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -30,13 +30,12 @@ def enrich_merchant(df: DataFrame, merchants: DataFrame) -> DataFrame:
     dim = bounded(merchants.select(F.col("mcc_code").alias("_mcc"), F.col("category_name").alias("_name"),
                                    F.col("merchant_tier").alias("_tier"), F.lit(True).alias("_hit")))
     j = df.join(dim, df["merchant_category_code"] == dim["_mcc"], "left")
-    return j.select("transaction_id", "merchant_category_code",
-                    F.coalesce(F.col("merchant_category_name"), F.col("_name")).alias("merchant_category_name"),
-                    F.coalesce(F.col("merchant_tier"), F.col("_tier")).alias("merchant_tier"),
-                    F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"))
+    return (j.withColumn("merchant_category_name", F.coalesce("merchant_category_name", "_name"))
+            .withColumn("merchant_tier", F.coalesce("merchant_tier", "_tier"))
+            .withColumn("matched", F.coalesce("_hit", F.lit(False))).drop("_mcc", "_name", "_tier", "_hit"))
 
 
 def known_banks_only(df: DataFrame, banks: DataFrame) -> DataFrame:
     """Rows whose bank code is in the bank table (exact text), each kept once."""
     dim = bounded(banks.select(F.col("bank_code").alias("sender_bank_code")))
-    return df.join(dim, "sender_bank_code", "left_semi").select("transaction_id", "sender_bank_code", "amount")
+    return df.join(dim, "sender_bank_code", "left_semi")

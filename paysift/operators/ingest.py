@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from paysift import rules
 from paysift.functions.money import money, scaled_sum
-from paysift.operators.decode import deliveries, parse_bodies, reject_columns, typed_fields
+from paysift.operators.decode import amount_text, deliveries, parse_bodies, reject_columns, typed_fields
 from paysift.operators.velocity import velocity_counts, velocity_counts_sorted
 
 ROUTE_COLUMNS = ["message_id", "batch_id", "received_at", "transaction_id", "route", "reason",
@@ -115,11 +115,6 @@ def ingest_counters(routed: DataFrame) -> DataFrame:
                     "invalid", "errors", "duplicates")
 
 
-def amount_text() -> Column:
-    """The amount as written in the body's JSON."""
-    return F.get_json_object(F.col("body"), "$.amount")
-
-
 def render_alerts(fraud: DataFrame) -> DataFrame:
     """One alert subject and six-line body per fraud delivery."""
     amt = amount_text()

@@ -200,7 +200,7 @@ def bank_failure_ranking(bank_performance: DataFrame, banks: DataFrame, k: int =
 def unknown_bank_report(bronze: DataFrame) -> DataFrame:
     """Bank codes ingest would reject, their counts, and the accepted code they likely mean."""
     accepted = F.col("sender_bank_code").isin(rules.ACCEPTED_BANKS)
-    cleaned = F.upper(F.trim(F.col("sender_bank_code")))
+    cleaned = F.upper(F.regexp_replace("sender_bank_code", r"^\s+|\s+$", ""))
     return (bronze.filter(F.col("sender_bank_code").isNull() | ~accepted)
             .groupBy("sender_bank_code")
             .agg(F.count(F.lit(1)).alias("rows"),

@@ -90,8 +90,7 @@ def replay_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_alerts(spark: SparkSession, folder: str) -> DataFrame:
     root = _replayed(spark, folder)
-    return spark.read.parquet(lake.layer_path(root, "outbox")).select("transaction_id", "message_id",
-                                                                        "subject", "body")
+    return lake.scan_outbox(spark, lake.layer_path(root, "outbox"))
 
 
 def sink_dead_letters(spark: SparkSession, folder: str) -> DataFrame:

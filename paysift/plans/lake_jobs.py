@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from paysift.operators.gold import GOLD_BUILDERS, GOLD_METRICS
 from paysift.operators.silver import bronze_to_silver
 from paysift.sources import lake
-from paysift.schemas import SILVER_PARTITIONS
 
 
 @dataclass
@@ -22,9 +21,7 @@ class SilverRunReport:
 
 def _silver_totals(spark: SparkSession, silver_path: str) -> tuple[int, int]:
     """Rows and fraud rows of a Silver table (0, 0 when it does not exist yet); reads two columns."""
-    if not lake.path_exists(spark, silver_path):
-        return 0, 0
-    r = (spark.read.parquet(silver_path)
+    r = (lake.scan_silver(spark, silver_path)
          .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_fraud"), F.lit(1))).alias("f")).first())
     return int(r["n"]), int(r["f"])
 
@@ -39,11 +36,8 @@ def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
     """
     before_rows, before_fraud = _silver_totals(spark, silver_path)
     candidates = bronze_to_silver(bronze, processed_at)
-    if before_rows or lake.path_exists(spark, silver_path):
-        existing = spark.read.parquet(silver_path).select("transaction_id")
-        fresh = candidates.join(existing, "transaction_id", "left_anti")
-    else:
-        fresh = candidates
+    existing = lake.scan_silver(spark, silver_path).select("transaction_id")
+    fresh = candidates.join(existing, "transaction_id", "left_anti")
     lake.write_silver(fresh, silver_path, mode="append")
     after_rows, after_fraud = _silver_totals(spark, silver_path)
     bronze_rows = bronze.select("year").agg(F.count(F.lit(1))).first()[0]
@@ -104,34 +98,42 @@ def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
-def register_catalog(spark: SparkSession, root: str) -> DataFrame:
+def _stored_at(spark: SparkSession, table: str, path: str) -> bool:
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").select("data_type").first()
+    plain = lambda p: p.rstrip("/").split(":")[-1]
+    return found is not None and plain(found[0]) == plain(path)
+
+
+def register_catalog(spark: SparkSession, root: str, replace: bool = False) -> DataFrame:
     """Register Bronze, Silver and the Gold tables as SQL tables over their stored files.
 
+    A table of that name over other files is only dropped with `replace`; its files stay.
+    The partition columns are those the catalog reports, without `load`, which only tells
+    which write landed the rows.
+
     Schemas and partitions come from storage; partitions are recovered after each
     registration so a new table is not empty.  Re-registering the same locations is a no-op.
     """
     from paysift.schemas import BRONZE_SCHEMA
-    bronze_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields)
+    bronze_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields) + ", load string"
     tables = [
         ("bronze", "transactions", lake.layer_path(root, "bronze"),
-         f"({bronze_cols}) USING json PARTITIONED BY (year, month, day)", ["year", "month", "day"]),
-        ("silver", "transactions", lake.layer_path(root, "silver"), "USING parquet",
-         list(SILVER_PARTITIONS)),
-    ] + [("gold", m, lake.gold_path(root, m), "USING parquet", []) for m in GOLD_METRICS]
+         f"({bronze_cols}) USING json PARTITIONED BY (load, year, month, day)", True),
+        ("silver", "transactions", lake.layer_path(root, "silver"), "USING parquet", True),
+    ] + [("gold", m, lake.gold_path(root, m), "USING parquet", False) for m in GOLD_METRICS]
     rows = []
     for db, name, path, spec, parts in tables:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         full = f"{db}.{name}"
-        if spark.catalog.tableExists(full):
-            loc = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").filter(F.col("col_name") == "Location") \
-                .select("data_type").first()
-            if loc is None or loc[0].rstrip("/").split(":")[-1] != path.rstrip("/").split(":")[-1]:
-                spark.sql(f"DROP TABLE {full}")
+        if spark.catalog.tableExists(full) and not _stored_at(spark, full, path):
+            if not replace:
+                raise ValueError(f"{full} is registered over other files; pass replace=True to point it at {path}")
+            spark.sql(f"DROP TABLE {full}")
         if not spark.catalog.tableExists(full):
             spark.sql(f"CREATE TABLE {full} {spec} LOCATION '{_quote(path)}'")
         if parts:
             spark.catalog.recoverPartitions(full)
-        rows.append((db, name, parts))
+        rows.append((db, name, [c.name for c in spark.catalog.listColumns(full) if c.isPartition and c.name != "load"]))
     counts = None
     for db, name, parts in rows:
         c = spark.table(f"{db}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(

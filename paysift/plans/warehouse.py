@@ -14,6 +14,7 @@ from paysift.operators import dedup, gold, quality, reports, silver as silver_op
 from paysift.operators.enrich import enrich_bank as _enrich_bank, enrich_merchant as _enrich_merchant, \
     known_banks_only as _known_banks_only
 from paysift.plans import lake_jobs
+from paysift.schemas import SILVER_COLUMNS
 from paysift.sources import lake, tables
 
 
@@ -176,19 +177,33 @@ def conflicting_copies_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_only(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_ops.fraud_only(silver_of(spark, folder))
+    columns = ["transaction_id", "amount", "fraud_score", "data_quality_flag", "city", "upi_app"]
+    return silver_ops.fraud_only(silver_of(spark, folder, [*columns, "is_fraud"]))
 
 
 def enrich_bank(spark: SparkSession, folder: str) -> DataFrame:
-    return _enrich_bank(silver_of(spark, folder), tables.read_dim_bank(spark, folder))
+    silver = silver_of(spark, folder, ["transaction_id", "sender_bank_code", "sender_bank_name"])
+    return _enrich_bank(silver, tables.read_dim_bank(spark, folder))
 
 
 def enrich_merchant(spark: SparkSession, folder: str) -> DataFrame:
-    return _enrich_merchant(silver_of(spark, folder), tables.read_dim_merchant(spark, folder))
+    columns = ["transaction_id", "merchant_category_code", "merchant_category_name", "merchant_tier"]
+    return _enrich_merchant(silver_of(spark, folder, columns), tables.read_dim_merchant(spark, folder))
 
 
 def known_banks_only(spark: SparkSession, folder: str) -> DataFrame:
-    return _known_banks_only(silver_of(spark, folder), tables.read_dim_bank(spark, folder))
+    silver = silver_of(spark, folder, ["transaction_id", "sender_bank_code", "amount"])
+    return (_known_banks_only(silver, tables.read_dim_bank(spark, folder))
+            .select("transaction_id", "sender_bank_code", "amount"))
+
+
+def enriched_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver written with bank names, category names and tiers filled from the reference tables."""
+    silver = _enrich_bank(silver_of(spark, folder), tables.read_dim_bank(spark, folder)).drop("matched")
+    silver = _enrich_merchant(silver, tables.read_dim_merchant(spark, folder)).drop("matched")
+    path = lake.layer_path(session.work_folder(spark, "enriched"), "silver")
+    lake.write_silver(silver.select(*SILVER_COLUMNS), path)
+    return lake.scan_silver(spark, path)
 
 
 # --- Lake jobs ------------------------------------------------------------------
@@ -232,4 +247,5 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return lake_jobs.register_catalog(spark, _built_lake(spark, folder))
+    """Build a lake and register it; tables of an earlier run are pointed at the new files."""
+    return lake_jobs.register_catalog(spark, _built_lake(spark, folder), replace=True)

@@ -1,10 +1,10 @@
 """The lake's folders and their readers and writers.
 
 Layout under one root (any Hadoop-compatible path):
-  bronze/year=/month=/day=/        JSON lines, the 20 transaction fields
-  fraud-alerts/yyyy/MM/dd/         JSON lines, flagged payloads with their reason
-  dead-letters/                    JSON lines, unprocessable or invalid messages
-  outbox/                          Parquet, rendered fraud alert texts
+  bronze/load=/year=/month=/day=/         JSON lines, the 20 transaction fields
+  fraud-alerts/load=/year=/month=/day=/   JSON lines, flagged payloads with their reason
+  dead-letters/load=/              JSON lines, unprocessable or invalid messages
+  outbox/load=/                    Parquet, rendered fraud alert texts
   silver/partition_year=/partition_month=/partition_bank=/   Parquet
   gold/metric=<name>/              Parquet, one folder per metric table
   quarantine/                      Parquet, Bronze rows Silver rejects
@@ -12,8 +12,7 @@ Layout under one root (any Hadoop-compatible path):
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paysift import rules
-from paysift.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LANDING_COLUMNS, SILVER_PARTITIONS
+from paysift.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LANDING_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS
 
 
 def layer_path(root: str, layer: str) -> str:
@@ -34,39 +33,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 # --- Bronze -----------------------------------------------------------------
 
-def write_bronze(df: DataFrame, path: str, load: str = "landed",
-                 max_records_per_file: int = rules.CHUNK_SIZE) -> bool:
-    """Append transactions as JSON lines under year=/month=/day= folders, once per load.
+def write_load(df: DataFrame, path: str, load: str, fmt: str = "parquet", by: tuple = (),
+               max_records_per_file: int = 0) -> None:
+    """Write one load's rows under `load=<load>/`, in place of all that this load wrote before.
 
-    `df` must carry the 20 transaction fields and the year, month, day columns.  Each
-    writer names its unit of input with `load` (a stream batch, a backfill run, a
-    landing); after the append commits, a marker `_loads/<load>` is written, and a
-    load that already has its marker is not written again, so a retried batch or a
-    rerun adds nothing.  (A stop between the commit and the marker is the one window
-    in which a retry could append twice.)  Day folders hold files directly, so the
-    layer can be registered as a table partitioned by year, month and day.  A
-    rebalance lets adaptive execution split a hot day into several writers and merge
-    small ones; files hold at most `max_records_per_file` rows.  Returns whether it wrote.
+    A retried batch or a rerun, with the same input or other, leaves exactly its own rows,
+    none included.  A stop during the write leaves other loads as they are.
     """
-    spark = df.sparkSession
-    marker = f"{path.rstrip('/')}/_loads/{load}"
-    if path_exists(spark, marker):
-        return False
-    (df.select(*BRONZE_COLUMNS)
-     .hint("rebalance", *LANDING_COLUMNS)
-     .write.mode("append")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*LANDING_COLUMNS)
-     .json(path))
-    _touch(spark, marker)
-    return True
+     .partitionBy(*by).format(fmt).save(f"{path.rstrip('/')}/load={load}"))
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (any Hadoop-compatible file system)."""
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+def read_layer(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a layer with a fixed schema; a layer that was never written is empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).format(fmt).load(path)
+
+
+def write_bronze(df: DataFrame, path: str, load: str = "landed", max_records_per_file: int = 0) -> None:
+    """Land transactions as JSON lines under load=/year=/month=/day= folders.
+
+    `df` must carry the 20 transaction fields and the year, month, day columns.  Each
+    writer names its unit of input with `load` (a stream batch, a backfill run, a
+    landing) and replaces only that.  A rebalance lets adaptive execution split a hot
+    day into several writers and merge small ones.
+    """
+    write_load(df.select(*BRONZE_COLUMNS).hint("rebalance", *LANDING_COLUMNS), path, load, "json",
+               tuple(LANDING_COLUMNS), max_records_per_file)
 
 
 def scan_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +69,7 @@ def scan_bronze(spark: SparkSession, path: str) -> DataFrame:
 
     No inference pass, and a layer written by only one producer still has every column.
     """
-    return spark.read.schema(BRONZE_SCHEMA).json(path).select(*BRONZE_COLUMNS)
+    return read_layer(spark, path, BRONZE_SCHEMA, "json").select(*BRONZE_COLUMNS)
 
 
 # --- Silver -----------------------------------------------------------------
@@ -88,9 +83,14 @@ def write_silver(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def scan_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Read Silver with partition discovery; filters on the partition columns prune folders."""
-    from paysift.schemas import SILVER_COLUMNS
-    return (spark.read.option("basePath", path).parquet(path)
+    """Read Silver with its fixed schema; filters on year and month prune folders.
+
+    The bank column comes from the stored bank code, since a folder name cannot hold an
+    empty code.
+    """
+    from paysift.operators.silver import bronze_to_silver
+    schema = bronze_to_silver(spark.createDataFrame([], BRONZE_SCHEMA)).schema
+    return (read_layer(spark, path, schema).withColumn("partition_bank", F.col("sender_bank_code"))
             .select(*SILVER_COLUMNS))
 
 
@@ -106,62 +106,42 @@ def scan_gold(spark: SparkSession, root: str, metric: str) -> DataFrame:
     return spark.read.parquet(gold_path(root, metric))
 
 
-
-
 # --- Ingest sinks ---------------------------------------------------------------
 
 DEAD_LETTER_COLUMNS = ["message_id", "batch_id", "received_at", "transaction_type", "body", "route", "reason"]
 
 
-def write_by_load(df: DataFrame, path: str, load: str, fmt: str = "parquet") -> None:
-    """Write a table partitioned by `load`, replacing only this load's folder."""
-    (df.withColumn("load", F.lit(load))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load").format(fmt).save(path))
-
-
 def write_dead_letters(df: DataFrame, path: str, load: str) -> None:
     """Unprocessable and invalid deliveries as JSON lines, bodies exactly as received."""
-    write_by_load(df.select(*DEAD_LETTER_COLUMNS), path, load, fmt="json")
+    write_load(df.select(*DEAD_LETTER_COLUMNS), path, load, "json")
 
 
 def scan_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     schema = ("message_id bigint, batch_id bigint, received_at timestamp, transaction_type string, "
               "body string, route string, reason string")
-    return spark.read.schema(schema).json(path).select(*DEAD_LETTER_COLUMNS)
+    return read_layer(spark, path, schema, "json").select(*DEAD_LETTER_COLUMNS)
 
 
-ALERT_SCHEMA = ("transaction_id string, message_id bigint, received_at timestamp, "
-                "fraud_reason string, payload string")
+OUTBOX_SCHEMA = "transaction_id string, message_id bigint, subject string, body string"
+ALERT_SCHEMA = ("transaction_id string, message_id bigint, received_at timestamp, fraud_reason string, "
+                "payload string, year int, month int, day int")
 
 
 def write_fraud_alerts(df: DataFrame, root: str, load: str) -> None:
-    """Flagged payloads as JSON lines under yyyy/MM/dd/<load> of the UTC arrival date.
-
-    The folder names are plain dates, which a partitioned write cannot produce, so one
-    write runs per arrival date present in `df` (a stream batch spans a day or two).
-    The alerts are first clustered into one partition per day and cached, so each
-    write reads only the cached alerts.
-    """
-    alerts = df.select("transaction_id", "message_id", "received_at", "fraud_reason",
-                       F.col("body").alias("payload"),
-                       F.date_format("received_at", "yyyy/MM/dd").alias("_day"))
-    days = sorted(r[0] for r in alerts.select("_day").distinct().collect())
-    if not days:
-        return
-    alerts = alerts.repartition(len(days), "_day").persist()
-    try:
-        for day in days:
-            (alerts.filter(F.col("_day") == day).drop("_day")
-             .write.mode("overwrite").json(f"{root.rstrip('/')}/{day}/{load}"))
-    finally:
-        alerts.unpersist()
+    """Flagged payloads as JSON lines under load=/year=/month=/day= of the UTC arrival date."""
+    at = F.col("received_at")
+    alerts = df.select("transaction_id", "message_id", at, "fraud_reason", F.col("body").alias("payload"),
+                       F.year(at).alias("year"), F.month(at).alias("month"), F.dayofmonth(at).alias("day"))
+    write_load(alerts.hint("rebalance", *LANDING_COLUMNS), root, load, "json", tuple(LANDING_COLUMNS))
 
 
 def scan_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Read every alert back; arrival_date comes from the yyyy/MM/dd folder it sits in."""
-    path = F.col("_metadata.file_path")
-    day = F.regexp_extract(path, r"/(\d{4}/\d{2}/\d{2})/[^/]+/[^/]+$", 1)
-    return (spark.read.schema(ALERT_SCHEMA).option("recursiveFileLookup", "true").json(root)
-            .select("transaction_id", "message_id", F.to_date(day, "yyyy/MM/dd").alias("arrival_date"),
+    """Read every alert back; arrival_date comes from the folders it sits in."""
+    return (read_layer(spark, root, ALERT_SCHEMA, "json")
+            .select("transaction_id", "message_id", F.make_date("year", "month", "day").alias("arrival_date"),
                     "fraud_reason", "payload"))
+
+
+def scan_outbox(spark: SparkSession, root: str) -> DataFrame:
+    """Every rendered fraud alert text."""
+    return read_layer(spark, root, OUTBOX_SCHEMA).select("transaction_id", "message_id", "subject", "body")
