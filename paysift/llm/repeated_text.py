@@ -6,7 +6,9 @@ have equal anchors, so a string whose anchor occurs once in the collection canno
 and that settles most text with a count of anchors.  Runs of neighbouring strings with one
 anchor travel as one row.  Runs that are equal as a whole repeat as a whole; the others
 that share an anchor go to a shard together, where a suffix array built by induced sorting
-and its common prefixes show which of their strings repeat.
+and its common prefixes show which of their strings repeat.  An anchor with more text than a
+shard holds, such as that of a passage many documents share, has its strings counted one by
+one by their hashes instead, which spreads over any number of tasks.
 
 Null and short texts lose nothing.  Repeated rows are copies of each other like any texts.
 """
@@ -92,6 +94,28 @@ def _repeats_in_shard(width: int):
     return run
 
 
+def _single_strings(width: int):
+    """Every string of each run as a row of its own, known by its hash."""
+    def run(batches):
+        for batch in hashing.record_pieces(batches, 1 << 18):
+            pieces = batch.column("piece").cast(pa.large_binary())
+            bounds = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
+            data = np.frombuffer(pieces.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+            bounds = bounds - bounds[0]
+            power, inverse = hashing.powers(len(data) + 1)
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=total[1:])
+            count = np.diff(bounds) - width + 1
+            owner = np.repeat(np.arange(len(count)), count)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            at = bounds[owner] + place
+            strings = hashing.mix((total[at + width] - total[at]) * inverse[at]).view(np.int64)
+            rows = batch.select(["anchor", "run", "copies"]).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(place), pa.array(strings)],
+                                             ["anchor", "run", "copies", "first", "string"])
+    return run
+
+
 def _without_spans(batches):
     """Cut the covered bytes out of each text and count them."""
     for batch in batches:
@@ -119,32 +143,39 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, width: int = 200, gram:
                    shard_bytes: int = 1 << 20) -> DataFrame:
     """(key, spans): the byte ranges of each document that repeat; they may overlap."""
     texts = keyed(docs)
-    runs = texts.mapInArrow(_anchored_runs(width, gram),
-                            f"{KEY} long, anchor long, run long, start int, length int")
-    often = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    runs = stored(spark, texts.mapInArrow(_anchored_runs(width, gram),
+                                          f"{KEY} long, anchor long, run long, start int, length int"), "all-runs")
+    often = stored(spark, runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     runs = stored(spark, runs.join(often, "anchor"), "runs")
     distinct = stored(spark, runs.groupBy("anchor", "run").agg(
         F.count("*").alias("copies"), F.min(F.struct(KEY, "start", "length")).alias("one")), "distinct-runs")
-    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
-    odd = distinct.join(mixed.select("anchor"), "anchor").select(
-        F.col(f"one.{KEY}").alias(KEY), "anchor", "run", "copies", "one.start", "one.length")
+    mixed = stored(spark, distinct.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.min("copies").alias("least"), F.sum(F.col("one.length") + width).alias("bytes"))
+        .where("n > 1 and least = 1").select("anchor", (F.col("bytes") > shard_bytes).alias("large")), "mixed-anchors")
+    odd = distinct.join(mixed, "anchor").select(
+        F.col(f"one.{KEY}").alias(KEY), "anchor", "large", "run", "copies", "one.start", "one.length")
     pieces = stored(spark, odd.join(texts, KEY).select(
-        "anchor", "run", "copies", F.substring(F.col(TEXT).cast("binary"), F.col("start") + 1,
-                                               F.col("length") + width - 1).alias("piece")), "pieces")
-    total = pieces.agg(F.sum(F.length("piece"))).first()[0] or 0
+        "anchor", "large", "run", "copies", F.substring(F.col(TEXT).cast("binary"), F.col("start") + 1,
+                                                        F.col("length") + width - 1).alias("piece")), "pieces")
+    total = pieces.where("not large").agg(F.sum(F.length("piece"))).first()[0] or 0
     shards = max(1, math.ceil(total / shard_bytes))
-    partly = (pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    partly = (pieces.where("not large").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
               .applyInPandas(_repeats_in_shard(width), "anchor long, run long, first long, last long"))
+    strings = pieces.where("large").mapInArrow(
+        _single_strings(width), "anchor long, run long, copies long, first long, string long")
+    again = stored(spark, strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "strings")
+    singly = (strings.where("copies = 1").join(again, "string")
+              .select("anchor", "run", "first", (F.col("first") + 1).alias("last")))
     whole = distinct.where("copies > 1").select("anchor", "run", F.lit(0).cast("long").alias("first"),
                                                 F.col("one.length").cast("long").alias("last"))
-    return (runs.join(whole.union(partly), ["anchor", "run"])
+    return (runs.join(whole.union(partly).union(singly), ["anchor", "run"])
             .select(KEY, F.struct((F.col("start") + F.col("first")).alias("a"),
                                   (F.col("start") + F.col("last") + width - 1).alias("b")).alias("span"))
             .groupBy(KEY).agg(F.collect_list("span").alias("spans")))
 
 
-def remove_repeated_text(spark: SparkSession, docs: DataFrame, width: int = 200) -> DataFrame:
+def remove_repeated_text(spark: SparkSession, docs: DataFrame, width: int = 200, **options) -> DataFrame:
     """One row per document: key, bytes kept and removed, removed stretches, and what is left."""
-    spans = repeated_spans(spark, docs, width)
+    spans = repeated_spans(spark, docs, width, **options)
     return (keyed(docs).join(spans, KEY, "left").select(KEY, TEXT, "spans")
             .mapInArrow(_without_spans, f"{KEY} long, n_kept long, n_removed long, n_spans long, kept binary"))

@@ -73,14 +73,15 @@ def test_near_duplicates_have_exactly_the_links_of_brute_force(spark):
     assert 1 - (1 - 0.8 ** depth) ** 16 >= 0.99 > 1 - (1 - 0.8 ** (depth + 1)) ** 16
 
 
-def test_repeated_text_matches_brute_force(spark):
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 600, 1])
+def test_repeated_text_matches_brute_force(spark, shard_bytes):
     shared = words(30, 7)
     texts = [words(20, i) + " " + shared[i:] + words(20, 50 + i) for i in range(6)]
     texts += [shared, shared, "ab" * 300, "é" * 90, "", None, words(80, 99)]
     raw = [(t or "").encode() for t in texts]
     width = 100
     seen = Counter(b[i:i + width] for b in raw for i in range(len(b) - width + 1))
-    found = {r[KEY]: r for r in remove_repeated_text(spark, table(spark, texts), width).collect()}
+    found = {r[KEY]: r for r in remove_repeated_text(spark, table(spark, texts), width, shard_bytes=shard_bytes).collect()}
     for key, data in enumerate(raw, 1):
         cover = np.zeros(len(data), bool)
         for i in range(len(data) - width + 1):
