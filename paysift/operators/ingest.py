@@ -57,7 +57,7 @@ def rank_valid_deliveries(d: DataFrame) -> DataFrame:
     """
     order = ["received_at", "message_id", "batch_id", "body", "transaction_type"]
     valid = F.col("route").isNull()
-    own = F.concat(F.lit("\u0001"), F.monotonically_increasing_id().cast("string"))
+    own = F.concat(F.lit("\u0001"), F.xxhash64(*order).cast("string"))
     keyed = d.withColumn("_tkey", F.when(valid, dedup_key()).otherwise(own))
     firsts = (keyed.filter(valid).groupBy("_tkey")
               .agg(F.min(F.struct(*order)).alias("_first")))

@@ -9,7 +9,7 @@ active sender to one task.  Instead time is cut into buckets one window long, an
 each row is sent to its own bucket and, as context, to the next one.  A window
 partitioned by (sender, bucket) then sees exactly the rows it needs; its size is
 bounded by a sender's activity in two windows, not by its history.  The price is one
-shuffle of twice the (narrow) rows.
+shuffle with a second copy of each counted row, which carries its key and time only.
 """
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -32,7 +32,8 @@ def velocity_counts(df: DataFrame, key: str, time_col: str, tie_col: str,
     if counted is not None:
         countable = countable & F.coalesce(counted, F.lit(False))
     us = F.unix_micros(F.col(time_col).cast("timestamp"))
-    own_key = F.concat(F.lit("\u0002"), F.monotonically_increasing_id().cast("string"))
+    # from content and place, so that a stage run again deals rows out as before
+    own_key = F.concat_ws("-", F.lit("\u0002"), F.spark_partition_id(), F.xxhash64(*df.columns))
     base = df.withColumns({
         "_cnt": countable,
         "_us": F.when(countable, us).otherwise(F.lit(0)),
@@ -41,7 +42,8 @@ def velocity_counts(df: DataFrame, key: str, time_col: str, tie_col: str,
     bucket = ((F.col("_us") - F.pmod(F.col("_us"), F.lit(width))) / width).cast("long")
     copies = F.when(F.col("_cnt"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     spread = (base.withColumn("_ctx", F.explode(copies))
-              .withColumn("_wb", bucket + F.col("_ctx").cast("long")))
+              .withColumn("_wb", bucket + F.col("_ctx").cast("long"))
+              .withColumns({c: F.when(~F.col("_ctx"), F.col(c)) for c in df.columns if c != tie_col}))
     # Rows strictly earlier than t and later than t - window, from either bucket.
     before = Window.partitionBy("_vk", "_wb").orderBy("_us").rangeBetween(-(width - 1), -1)
     # Rows at exactly t with a tie-break value at most this row's; only own-bucket rows can tie.

@@ -14,8 +14,3 @@ SELECT 'bank' AS dimension, bank_code AS code, bank_name AS name, upi_handle AS
 UNION ALL
 SELECT 'merchant', mcc_code, category_name, merchant_tier FROM dim_merchant
 """
-
-CARDS_SQL = {
-    "source_profile": SOURCE_PROFILE_SQL,
-    "scan_dimensions": SCAN_DIMENSIONS_SQL,
-}

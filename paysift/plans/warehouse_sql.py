@@ -236,15 +236,15 @@ FROM live GROUP BY landing_date
 
 
 # Gold tables without their run-time column (created_at), for tests.
-GOLD_SQL = {
-    "daily_gmv": _with_silver(f"""
+GOLD_DAILY_GMV_SQL = _with_silver(f"""
 SELECT merchant_category_name, partition_year, partition_month, CAST(count(*) AS BIGINT) AS total_transactions,
   sum(cents) / 100.0 AS total_gmv_inr, {_half_up("sum(cents)", "count(*)")} / 100.0 AS avg_transaction_amount,
   CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
   COALESCE(sum(cents) FILTER (WHERE is_fraud), 0) / 100.0 AS fraud_amount_inr, 'daily_gmv' AS metric_type
 FROM silver GROUP BY merchant_category_name, partition_year, partition_month
-"""),
-    "bank_performance": _with_silver(f"""
+""")
+
+GOLD_BANK_PERFORMANCE_SQL = _with_silver(f"""
 SELECT sender_bank_code, partition_year, partition_month, CAST(count(*) AS BIGINT) AS total_transactions,
   sum(cents) / 100.0 AS total_volume_inr, {_half_up("sum(cents)", "count(*)")} / 100.0 AS avg_amount,
   CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed_count,
@@ -253,8 +253,9 @@ SELECT sender_bank_code, partition_year, partition_month, CAST(count(*) AS BIGIN
   {_half_up("100000 * count(*) FILTER (WHERE is_fraud)", "count(*)")} / 1000.0 AS fraud_rate_pct,
   'bank_performance' AS metric_type
 FROM silver GROUP BY sender_bank_code, partition_year, partition_month
-"""),
-    "fraud_summary": _with_silver(f"""
+""")
+
+GOLD_FRAUD_SUMMARY_SQL = _with_silver(f"""
 SELECT city, merchant_category_name, upi_app, CAST(count(*) AS BIGINT) AS fraud_count,
   sum(cents) / 100.0 AS total_fraud_amount_inr, {_half_up("sum(cents)", "count(*)")} / 100.0 AS avg_fraud_amount,
   CASE WHEN count(fraud_score) > 0 THEN
@@ -262,8 +263,9 @@ SELECT city, merchant_category_name, upi_app, CAST(count(*) AS BIGINT) AS fraud_
     AS avg_fraud_score,
   'fraud_summary' AS metric_type
 FROM silver WHERE is_fraud GROUP BY city, merchant_category_name, upi_app
-"""),
-    "upi_market_share": _with_silver(f"""
+""")
+
+GOLD_UPI_MARKET_SHARE_SQL = _with_silver(f"""
 SELECT upi_app, partition_year, partition_month, CAST(count(*) AS BIGINT) AS total_transactions,
   sum(cents) / 100.0 AS total_value_inr, CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
   CASE WHEN count(fraud_score) > 0 THEN
@@ -271,8 +273,9 @@ SELECT upi_app, partition_year, partition_month, CAST(count(*) AS BIGINT) AS tot
     AS avg_fraud_score,
   CAST(count(DISTINCT sender_upi_id) AS BIGINT) AS unique_senders, 'upi_market_share' AS metric_type
 FROM silver GROUP BY upi_app, partition_year, partition_month
-"""),
-    "amount_distribution": _with_silver(f"""
+""")
+
+GOLD_AMOUNT_DISTRIBUTION_SQL = _with_silver(f"""
 SELECT amount_bucket, merchant_category_name, partition_month, CAST(count(*) AS BIGINT) AS transaction_count,
   sum(cents) / 100.0 AS total_amount_inr, {_half_up("sum(cents)", "count(*)")} / 100.0 AS avg_amount,
   CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
@@ -281,8 +284,7 @@ SELECT amount_bucket, merchant_category_name, partition_month, CAST(count(*) AS
     AS avg_fraud_score,
   'amount_distribution' AS metric_type
 FROM silver GROUP BY amount_bucket, merchant_category_name, partition_month
-"""),
-}
+""")
 
 
 CONFLICTING_COPIES_REPORT_SQL = _with_silver("""
@@ -402,36 +404,3 @@ SENDER_BURST_LEADERS_SQL = VELOCITY_COUNT_SQL.replace(
     "FROM counted GROUP BY sender_upi_id QUALIFY rank <= 20\n")
 
 
-# Reference SQL per report query.
-REPORT_SQL = {
-    "platform_totals": PLATFORM_TOTALS_SQL,
-    "fraud_rate_by_bank": FRAUD_RATE_BY_BANK_SQL,
-    "top_categories_by_gmv": TOP_CATEGORIES_BY_GMV_SQL,
-    "app_market_share": APP_MARKET_SHARE_SQL,
-    "volume_by_city": VOLUME_BY_CITY_SQL,
-    "monthly_trend": MONTHLY_TREND_SQL,
-    "daily_volume": DAILY_VOLUME_SQL,
-    "hourly_profile": HOURLY_PROFILE_SQL,
-    "risk_band_summary": RISK_BAND_SUMMARY_SQL,
-    "failure_reason_breakdown": FAILURE_REASON_BREAKDOWN_SQL,
-    "top_merchants_by_value": TOP_MERCHANTS_BY_VALUE_SQL,
-    "silver_partition_sizes": SILVER_PARTITION_SIZES_SQL,
-    "fraud_only": FRAUD_ONLY_SQL,
-    "known_banks_only": KNOWN_BANKS_ONLY_SQL,
-    "enrich_bank": ENRICH_BANK_SQL,
-    "silver_quality_filter": SILVER_QUALITY_FILTER_SQL,
-    "silver_rejects": SILVER_REJECTS_SQL,
-    "unknown_bank_report": UNKNOWN_BANK_REPORT_SQL,
-    "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
-    "duplicate_transactions_report": DUPLICATE_TRANSACTIONS_REPORT_SQL,
-    "late_arrivals": LATE_ARRIVALS_SQL,
-    "conflicting_copies_report": CONFLICTING_COPIES_REPORT_SQL,
-    "enrich_merchant": ENRICH_MERCHANT_SQL,
-    "app_leaderboard": APP_LEADERBOARD_SQL,
-    "bank_failure_ranking": BANK_FAILURE_RANKING_SQL,
-    "silver_to_gold": SILVER_TO_GOLD_SQL,
-    "layer_counts": LAYER_COUNTS_SQL,
-    "register_catalog": REGISTER_CATALOG_SQL,
-    "velocity_count": VELOCITY_COUNT_SQL,
-    "sender_burst_leaders": SENDER_BURST_LEADERS_SQL,
-}

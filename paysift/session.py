@@ -3,8 +3,8 @@
 Jobs need a UTC session time zone (zone-less timestamp text means UTC) and a
 checkpoint folder on shared storage, which also hosts the lake folders that
 queries write and read back.  The cluster names that folder in
-`spark.checkpoint.dir`; only when it is unset (local runs, tests) is a fresh
-temporary folder used.
+`spark.checkpoint.dir`.  A local session without one gets a fresh temporary folder;
+on a cluster the jobs refuse to start, as executors could not see each other's files.
 """
 
 import os
@@ -54,21 +54,24 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder: the session's setting, else a new local temp folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark, "sparkContext") else None
+    """The shared checkpoint folder: the session's setting, else (in a local session only) a new temp folder."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not is_local(sc.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="paysift-")
         spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs its tasks inside the driver."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
