@@ -190,6 +190,19 @@ def test_class_model_counts_and_beats_the_base(spark):
         assert rows[42]["base_score"] == pytest.approx(base)
 
 
+def test_class_model_learns_classes_of_rare_words(spark):
+    texts = [" ".join(f"{'colour' if j % 2 else 'animal'}{random.Random(100 * i + j).randrange(60)}" for j in range(60)) for i in range(60)]
+    docs = table(spark, texts + ["animal1 zebra colour2 zebra zebra"])
+    found = [{r["doc_id"]: r for r in class_model.score_texts(spark, docs, docs.where("doc_id <= 50"), clustered=13, classes=3, held=held).collect()}
+             for held in (10 ** 6, 40, 1)]
+    gain = [found[0][i]["score"] - found[0][i]["base_score"] for i in range(51, 61)]
+    assert min(gain) > 0.2 * 61
+    for other in found[1:]:
+        for i, row in other.items():
+            assert row["n_known"] == found[0][i]["n_known"]
+            assert row["score"] == pytest.approx(found[0][i]["score"]) and row["base_score"] == pytest.approx(found[0][i]["base_score"])
+
+
 def test_pages_lose_markup_and_repeated_blocks(spark):
     page = ('<html><head><title>t</title></head><body><nav>menu</nav><div class="ad">buy</div>{0}<p>{1}</p><p>Read our daily letter '
             'with many good stories for you and all your friends</p><footer>end</footer></body></html>')
