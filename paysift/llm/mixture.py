@@ -90,7 +90,7 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, weights: tuple = (1, 2, 3
             .withColumn("order", F.xxhash64(F.lit(seed), KEY))
             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed + 1), KEY), "parts").cast("int")))
     permuted = Window.partitionBy("s").orderBy(F.xxhash64(F.lit(seed), "block"), "block")
-    blocks = (rows.groupBy("s", "block", "passes", "rest").agg(F.sum("size").alias("words"))
+    blocks = (rows.groupBy("s", "block", "passes", "rest").agg(F.sum("size").alias("words")).where("words > 0")
               .withColumn("place", F.row_number().over(permuted) - 1)
               .withColumn("before", F.sum("words").over(permuted) - F.col("words"))
               .withColumn("in_part", F.greatest(F.lit(0), F.least(F.col("rest") - F.col("before"), "words"))))

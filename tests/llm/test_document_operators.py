@@ -130,6 +130,13 @@ def test_mixture_meets_targets_and_repeats(spark):
     assert again.sort_index().equals(drawn.set_index("doc_id")["taken"].sort_index())
 
 
+def test_mixture_takes_one_long_text_among_empty_ones(spark):
+    docs = table(spark, [words(1000, i) for i in range(3)] + [""] * 30 + [None] * 6)
+    drawn = mixture.draw_mixture(spark, docs, block_words=20, shard_words=700).toPandas()
+    taken = drawn.set_index("doc_id")["taken"]
+    assert len(drawn) == 39 and sorted(taken[[1, 2, 3]]) == [500, 1000, 1500] and taken.sum() == 3000
+
+
 def test_sketches_estimate_and_merge(spark):
     a, b = words(900, 1, 10 ** 6), words(900, 2, 10 ** 6)
     rows = spark.createDataFrame([("x", a, a + " " + b), ("x", b, a), ("e", None, ""), ("s", "one two", "ONE  two")], "g string, a string, b string")
