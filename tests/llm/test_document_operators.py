@@ -220,6 +220,20 @@ def test_pages_lose_markup_and_repeated_blocks(spark):
     assert sorted(got) == sorted([(i, words(40, i)) for i in range(8)] + [(20, "A & B\n\none two\n\nthree"), (21, ""), (22, ""), (22, "")])
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="home no-sidebar"><p>all of it</p></body>', ["all of it"]),
+    ('<body class="sidebar"><p>all of it</p></body>', ["all of it"]),
+    ('<article class="post comments-open comments"><p>story</p></article>', ["story"]),
+    ('<section id="related-work"><h2 id="search">Search trees</h2><p>text</p></section><h2 id="related">More</h2>', ["Search trees", "text", "More"]),
+    ('<article><p class="notice">skip <b>this</b><p>one<p class="notice">skip</article>', ["one"]),
+    ('<div><p class="notice">skip</div>two<div class="cookie-notice">skip</div>', ["two"]),
+    ('<ul><li class="ad">skip<ul><li>skip<li>skip</ul>skip<li>one<li class="ad">skip</ul><p>two', ["one", "two"]),
+    ('<div data-id="ad">one</div><div id="footer">skip</div><section class="related">skip</section>', ["one"]),
+])
+def test_only_whole_names_mark_boilerplate_and_it_ends_where_html_ends_it(page, text):
+    assert page_text.candidate_blocks(page)[0] == text
+
+
 def _folder(spark, tmp_path, docs):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels(spark, [(i, i % 2, 0) for i in range(1, 8)]).write.parquet(f"{tmp_path}/labels.parquet")
