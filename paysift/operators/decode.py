@@ -1,7 +1,9 @@
 """Decoding queue messages into typed payment fields, and the ingest validation rules.
 
 A body is parsed once into a VARIANT with `try_parse_json`: bad JSON, NaN, an empty
-body and repeated keys give null instead of failing the batch.  Each field is then
+body and repeated keys give null instead of failing the batch.  The parsed body and the
+checked fields each leave a generator (`computed_once`), so that a later filter on a
+field reads its value instead of repeating the parse inside the filter.  Each field is then
 taken only when its JSON type fits (text from JSON strings, amount from JSON
 numbers, is_fraud from JSON booleans), so `"12"` is not a number and the text
 `"false"` is not a flag.  Everything is a built-in expression: no Python runs per row.
@@ -35,10 +37,21 @@ def deliveries(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_COLUMNS).dropDuplicates()
 
 
+def computed_once(df: DataFrame, fields: dict[str, Column], keep: list[str] | None = None) -> DataFrame:
+    """The columns `keep` (default: all) and `fields`, which no later step computes again.
+
+    The optimizer copies a projected expression into every filter and projection that uses
+    it, once per mention.  It doesn't push anything through a generator, so the fields go
+    through one that yields a single row.
+    """
+    keep = df.columns if keep is None else keep
+    return df.select(*keep, F.struct(*[c.alias(n) for n, c in fields.items()]).alias("_once")).select(
+        *keep, F.inline(F.array("_once")))
+
+
 def parse_bodies(df: DataFrame) -> DataFrame:
     """Add `_v` (the parsed body) and `parsed` (the body is one JSON object, no repeated key)."""
-    v = F.try_parse_json("body")
-    return (df.withColumn("_v", v)
+    return (computed_once(df, {"_v": F.try_parse_json("body")})
             .withColumn("parsed", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"),
                                               F.lit(False))))
 
@@ -74,9 +87,23 @@ def _raw_text(name: str) -> Column:
     return F.get_json_object(F.col("body"), f"$.{name}")
 
 
+# Any JSON string, noted if it is "amount", and a JSON object or array that holds no other one.
+_STRING = r'("amount")|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_INNERMOST = r"[\[{][^\[\]{}]*[\]}]"
+
+
 def amount_text() -> Column:
-    """The amount exactly as the body writes it; parsing would turn 12.50 into 12.5."""
-    written = F.regexp_extract(F.col("body"), r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    """The body's own amount exactly as written; parsing would turn 12.50 into 12.5.
+
+    Amounts inside nested objects don't count: other texts go first, then nested objects
+    and arrays are taken out from the innermost outwards, as many times as there can be levels.
+    """
+    bare = F.regexp_replace("body", _STRING, "$1")
+    levels = F.length(bare) - F.length(F.translate(bare, "{[", ""))
+    inside = F.regexp_replace(bare, r"^\s*\{|\}\s*$", "")
+    flat = F.aggregate(F.sequence(F.lit(1), F.greatest(levels, F.lit(1))), inside,
+                       lambda text, _: F.regexp_replace(text, _INNERMOST, "0"))
+    written = F.regexp_extract(flat, r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     return F.coalesce(F.nullif(written, F.lit("")), _raw_text("amount"))
 
 
@@ -88,38 +115,39 @@ def reject_columns(df: DataFrame) -> DataFrame:
     Empty text counts as present.  Needs `_v` and the typed fields.
     """
     v = F.col("_v")
-    code = None
-    reason = None
-    for name in rules.REQUIRED_FIELDS:
-        missing = ~_present(v, name)
-        code = F.when(missing, "missing_field") if code is None else code.when(missing, "missing_field")
-        reason = (F.when(missing, f"Missing field: {name}") if reason is None
-                  else reason.when(missing, f"Missing field: {name}"))
-    not_number = ~F.col("amount_is_number")
     bad_amount = (F.col("amount") <= 0) | (F.col("amount") > rules.MAX_AMOUNT)
-    bank = F.col("sender_bank_code")
-    unknown_bank = bank.isNull() | ~bank.isin(rules.ACCEPTED_BANKS)
-    cur = F.col("currency")
-    bad_currency = cur.isNull() | (cur != rules.CURRENCY)
-    code = (code.when(not_number, "not_a_number").when(bad_amount, "invalid_amount")
-            .when(unknown_bank, "unknown_bank").when(bad_currency, "invalid_currency"))
-    reason = (reason.when(not_number, "Amount not a number")
-              .when(bad_amount, F.concat(F.lit("Invalid amount: "), amount_text()))
-              .when(unknown_bank, F.concat(F.lit("Unknown bank: "), F.coalesce(bank, _raw_text("sender_bank_code"))))
-              .when(bad_currency, F.concat(F.lit("Invalid currency: "), F.coalesce(cur, _raw_text("currency")))))
-    return df.withColumns({"reject_code": F.when(F.col("parsed"), code),
-                           "reject_reason": F.when(F.col("parsed"), reason)})
+    bank, cur = F.col("sender_bank_code"), F.col("currency")
+    checks = [(~_present(v, name), "missing_field", F.lit(f"Missing field: {name}")) for name in rules.REQUIRED_FIELDS]
+    checks += [
+        (~F.col("amount_is_number"), "not_a_number", F.lit("Amount not a number")),
+        (bad_amount, "invalid_amount", F.concat(F.lit("Invalid amount: "), amount_text())),
+        (bank.isNull() | ~bank.isin(rules.ACCEPTED_BANKS), "unknown_bank",
+         F.concat(F.lit("Unknown bank: "), F.coalesce(bank, _raw_text("sender_bank_code")))),
+        (cur.isNull() | (cur != rules.CURRENCY), "invalid_currency",
+         F.concat(F.lit("Invalid currency: "), F.coalesce(cur, _raw_text("currency")))),
+    ]
+    first = F.coalesce(*[F.when(failed, F.struct(F.lit(code).alias("code"), reason.alias("reason")))
+                         for failed, code, reason in checks])
+    found = df.withColumn("_failed", F.when(F.col("parsed"), first))
+    return found.withColumns({"reject_code": F.col("_failed.code"), "reject_reason": F.col("_failed.reason")}).drop("_failed")
+
+
+def checked(df: DataFrame) -> DataFrame:
+    """Messages with their typed fields and the first ingest rule each breaks, every value computed once."""
+    found = reject_columns(typed_fields(parse_bodies(df)))
+    added = {c: F.col(c) for c in found.columns if c not in df.columns and c != "_v"}
+    return computed_once(found, added, df.columns)
 
 
 def validate_events(messages: DataFrame) -> DataFrame:
     """Parsed deliveries with the first failing ingest rule's code and reason (null when valid)."""
-    d = reject_columns(typed_fields(parse_bodies(deliveries(messages)))).filter(F.col("parsed"))
+    d = checked(deliveries(messages)).filter(F.col("parsed"))
     return d.select("message_id", "batch_id", "received_at", "transaction_id", "reject_code", "reject_reason")
 
 
 def reject_summary(messages: DataFrame) -> DataFrame:
     """Deliveries and distinct transactions per validation outcome (error, a reject code, or valid)."""
-    d = reject_columns(typed_fields(parse_bodies(deliveries(messages))))
+    d = checked(deliveries(messages))
     outcome = (F.when(~F.col("parsed"), "error")
                .when(F.col("reject_code").isNotNull(), F.col("reject_code"))
                .otherwise("valid"))

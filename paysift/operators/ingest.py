@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from paysift import rules
 from paysift.functions.money import money, scaled_sum
-from paysift.operators.decode import amount_text, deliveries, parse_bodies, reject_columns, typed_fields
+from paysift.operators.decode import amount_text, checked, deliveries
 from paysift.operators.velocity import velocity_counts, velocity_counts_sorted
 
 ROUTE_COLUMNS = ["message_id", "batch_id", "received_at", "transaction_id", "route", "reason",
@@ -25,7 +25,7 @@ def dedup_key() -> Column:
 
 def checked_deliveries(messages: DataFrame) -> DataFrame:
     """Deliveries with typed fields, validation and a pre-route: error, invalid or null (valid)."""
-    d = reject_columns(typed_fields(parse_bodies(deliveries(messages)))).drop("_v")
+    d = checked(deliveries(messages))
     pre = F.when(~F.col("parsed"), "error").when(F.col("reject_code").isNotNull(), "invalid")
     return d.withColumn("route", pre)
 

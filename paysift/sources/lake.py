@@ -2,7 +2,7 @@
 
 Layout under one root (any Hadoop-compatible path):
   bronze/load=/year=/month=/day=/         JSON lines, the 20 transaction fields
-  fraud-alerts/load=/year=/month=/day=/   JSON lines, flagged payloads with their reason
+  fraud-alerts/<yyyy>/<MM>/<dd>/load=/   JSON lines, flagged payloads with their reason
   dead-letters/load=/              JSON lines, unprocessable or invalid messages
   outbox/load=/                    Parquet, rendered fraud alert texts
   silver/partition_year=/partition_month=/partition_bank=/   Parquet
@@ -10,6 +10,8 @@ Layout under one root (any Hadoop-compatible path):
   quarantine/                      Parquet, Bronze rows Silver rejects
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysift.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LANDING_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS
@@ -25,10 +27,11 @@ def gold_path(root: str, metric: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (works for any Hadoop-compatible store)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return _file_system(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path))
+
+
+def _file_system(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 # --- Bronze -----------------------------------------------------------------
@@ -124,22 +127,70 @@ def scan_dead_letters(spark: SparkSession, path: str) -> DataFrame:
 
 OUTBOX_SCHEMA = "transaction_id string, message_id bigint, subject string, body string"
 ALERT_SCHEMA = ("transaction_id string, message_id bigint, received_at timestamp, fraud_reason string, "
-                "payload string, year int, month int, day int")
+                "payload string")
+
+
+ALERT_COLUMNS = ["transaction_id", "message_id", "arrival_date", "fraud_reason", "payload"]
 
 
 def write_fraud_alerts(df: DataFrame, root: str, load: str) -> None:
-    """Flagged payloads as JSON lines under load=/year=/month=/day= of the UTC arrival date."""
-    at = F.col("received_at")
-    alerts = df.select("transaction_id", "message_id", at, "fraud_reason", F.col("body").alias("payload"),
-                       F.year(at).alias("year"), F.month(at).alias("month"), F.dayofmonth(at).alias("day"))
-    write_load(alerts.hint("rebalance", *LANDING_COLUMNS), root, load, "json", tuple(LANDING_COLUMNS))
+    """Flagged payloads as JSON lines under `<yyyy>/<MM>/<dd>/load=<load>/` of the UTC arrival date.
+
+    Writing a load again replaces its files on every date, and no other load's.  An alert
+    without an arrival time lies under 1970/01/01.
+    """
+    alerts = df.select("transaction_id", "message_id", "received_at", "fraud_reason", F.col("body").alias("payload"),
+                       F.coalesce(F.date_format("received_at", "yyyy/MM/dd"), F.lit("1970/01/01")).alias("arrival"))
+    write_plain_folders(alerts, root, "arrival", load)
+
+
+def write_plain_folders(df: DataFrame, root: str, folder: str, load: str) -> None:
+    """Write each row as JSON under `root/<value of folder>/load=<load>/`, in one job.
+
+    A partitioned write can only name folders `column=value`.  So the folders are given to a
+    short-lived table as the places of its partitions, and Spark replaces their contents when
+    the job commits.  Only the folder names, one per day, come to the driver.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    names = {r[0] for r in df.select(folder).distinct().collect()} | _folders_of_load(spark, root, load)
+    if not names:
+        return
+    own = uuid.uuid4().hex
+    table, unused = f"paysift_folders_{own}", f"{root}/_table-{own}"
+    # an overwrite clears the partitions' places only if the table's own folder exists
+    _file_system(spark, unused).mkdirs(spark._jvm.org.apache.hadoop.fs.Path(unused))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != folder)
+    spark.sql(f"CREATE TABLE {table} ({columns}, `{folder}` string) USING json PARTITIONED BY (`{folder}`) "
+              f"LOCATION '{_quoted(unused)}'")
+    try:
+        places = " ".join(f"PARTITION (`{folder}`='{_quoted(n)}') LOCATION '{_quoted(f'{root}/{n}/load={load}')}'"
+                          for n in sorted(names))
+        spark.sql(f"ALTER TABLE {table} ADD {places}")
+        rows = df.select(*[c for c in df.columns if c != folder], folder)
+        rows.hint("rebalance", folder).write.insertInto(table, overwrite=True)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+        _file_system(spark, unused).delete(spark._jvm.org.apache.hadoop.fs.Path(unused), True)
+
+
+def _quoted(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def _folders_of_load(spark: SparkSession, root: str, load: str) -> set[str]:
+    """The date folders, as `yyyy/MM/dd`, that already hold files of a load."""
+    pattern = f"{root}/*/*/*/load={load}"
+    found = _file_system(spark, root).globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+    return {"/".join(f.getPath().toString().split("/")[-4:-1]) for f in found}
 
 
 def scan_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Read every alert back; arrival_date comes from the folders it sits in."""
-    return (read_layer(spark, root, ALERT_SCHEMA, "json")
-            .select("transaction_id", "message_id", F.make_date("year", "month", "day").alias("arrival_date"),
-                    "fraud_reason", "payload"))
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], ALERT_SCHEMA + ", arrival_date date").select(*ALERT_COLUMNS)
+    day = F.regexp_extract("_metadata.file_path", r"/(\d{4}/\d{2}/\d{2})/load=[^/]*/[^/]*$", 1)
+    return (spark.read.schema(ALERT_SCHEMA).option("recursiveFileLookup", "true").json(root)
+            .withColumn("arrival_date", F.to_date(day, "yyyy/MM/dd")).select(*ALERT_COLUMNS))
 
 
 def scan_outbox(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reruns of a load replace exactly what that load wrote; layers read back whatever they hold."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysift.operators.decode import validate_events
@@ -38,6 +39,33 @@ def test_sinks_that_were_never_written_are_empty(spark, tmp_path):
         assert scan(spark, f"{tmp_path}/none").isEmpty()
 
 
+def test_alerts_lie_in_plain_date_folders_and_a_load_replaces_only_its_own(spark, tmp_path):
+    import datetime as dt
+    root = f"{tmp_path}/alerts"
+    def write(load, rows):
+        lake.write_fraud_alerts(spark.createDataFrame(
+            [(i, 1, dt.datetime(2024, 3, d, 23), "why", "{}") for i, d in rows],
+            "transaction_id string, message_id long, received_at timestamp, fraud_reason string, body string"), root, load)
+    held = lambda: sorted((r[0], r[1].day) for r in lake.scan_fraud_alerts(spark, root).select("transaction_id", "arrival_date").collect())
+    write("one", [("a", 1), ("b", 2)])
+    assert list((tmp_path / "alerts/2024/03/01/load=one").glob("*.json"))
+    write("two", [("c", 2)])
+    assert held() == [("a", 1), ("b", 2), ("c", 2)]
+    write("one", [("b", 2), ("d", 9)])
+    assert held() == [("b", 2), ("c", 2), ("d", 9)]
+    write("one", [])
+    assert held() == [("c", 2)]
+
+
+def test_card_load_reports_rows_and_fraud_rows_per_chunk(spark, data_dir, tmp_path):
+    from paysift.plans import cards
+    report = {r["chunk"]: r for r in cards.load_cards(spark, f"{data_dir}/sf0.01", str(tmp_path)).collect()}
+    want = {r["chunk"]: r for r in cards.chunk_stats(spark, f"{data_dir}/sf0.01").collect()}
+    assert report.keys() == want.keys()
+    assert all(report[c]["rows"] == w["rows"] and report[c]["fraud_rows"] == w["fraud_rows"] for c, w in want.items())
+    assert report[max(report)]["progress_pct"] == 100.0
+
+
 def test_amounts_appear_as_the_body_writes_them(spark):
     body = ('{{"transaction_id": "t", "timestamp": "x", "sender_bank_code": "HDFC", "sender_upi_id": "u", "merchant_upi_id": "m",'
             ' "merchant_category_code": "1", "amount": {}, "currency": "INR", "upi_app": "GPay", "status": "success", "city": "c", "device_type": "d"}}')
@@ -48,3 +76,11 @@ def test_amounts_appear_as_the_body_writes_them(spark):
     alert = spark.createDataFrame([("t", 1, body.format("12.50"), "HDFC", "u", "why")],
                                   "transaction_id string, message_id long, body string, sender_bank_code string, sender_upi_id string, fraud_reason string")
     assert "Rs 12.50 " in render_alerts(alert).first()["subject"]
+
+
+@pytest.mark.parametrize("before", ['"meta": {"amount": 1.5}', '"l": [[{"amount": 2}], {"q": "}"}]', r'"note": "\"amount\": 7 {"'])
+def test_only_the_top_level_amount_is_quoted(spark, before):
+    body = ('{' + before + ', "transaction_id": "t", "timestamp": "x", "sender_bank_code": "HDFC", "sender_upi_id": "u", "merchant_upi_id": "m",'
+            ' "merchant_category_code": "1", "amount": 250000.50, "currency": "INR", "upi_app": "GPay", "status": "success"}')
+    rows = spark.createDataFrame([(1, 1, None, None, body)], MESSAGE_SCHEMA)
+    assert validate_events(rows).first()["reject_reason"] == "Invalid amount: 250000.50"

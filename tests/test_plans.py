@@ -61,3 +61,8 @@ def test_silver_partition_prune(spark, folder):
     df = lake.scan_bronze(spark, path).filter((F.col("year") == 2024) & (F.col("month") <= 6))
     text = formatted(df)
     assert "PartitionFilters: [isnotnull(year" in text
+
+
+def test_routing_parses_each_body_once_per_scan(spark, folder):
+    p = plan_of(ingest_ops.routes(ingest.routed_messages(spark, folder).filter("route = 'fraud'")))
+    assert p.count("parseJson") <= 1 + p.count("FileScan")
