@@ -6,8 +6,11 @@ from paysift import session
 from paysift.llm import class_model, language, line_quality, page_text, toxicity
 from paysift.llm.decontaminate import benchmark_passages
 from paysift.llm.documents import KEY, fold
+from paysift.llm.fill_in_middle import fill_in_middle, restored
+from paysift.llm.filter_audit import filter_interactions
 from paysift.llm.mixture import draw_mixture
 from paysift.llm.repeated_text import remove_repeated_text
+from paysift.llm.shard_shuffle import row_size, shuffled_shards
 from paysift.llm.similar_documents import similar_documents
 from paysift.sources.tables import read_table
 
@@ -80,3 +83,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = remove_repeated_text(spark, _documents(spark, folder))
     return left.select(F.col(KEY).alias("doc_id"), (F.col("n_kept") + F.col("n_removed")).alias("n_bytes"),
                        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and place of every document after a global shuffle into 40 shards of equal length."""
+    placed = shuffled_shards(spark, _documents(spark, folder))
+    row = placed.select("document.doc_id", "document.text", "shard", "slot")
+    return row.select("doc_id", row_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                      F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def middle_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with a digest of the sample and of its way back."""
+    made = fill_in_middle(_documents(spark, folder))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at each step of every order, per source."""
+    return filter_interactions(spark, _documents(spark, folder), read_table(spark, folder, "labels"))
