@@ -23,8 +23,9 @@ STEPS_SQL = """
 WITH RECURSIVE steps(prefix, letter, applied, bit, mask) AS (
   SELECT '', '', 0, 0, CAST(id AS INT) FROM range({masks})
   UNION ALL
-  SELECT concat(s.prefix, f.letter), f.letter, s.applied | f.bit, f.bit, s.mask
-  FROM steps s JOIN {filters} f ON (s.applied & f.bit) = 0
+  SELECT concat(prefix, next), next, applied | (1 << place), 1 << place, mask
+  FROM steps LATERAL VIEW posexplode(split({filters}, '')) AS place, next
+  WHERE (applied & (1 << place)) = 0
 )
 SELECT prefix, letter, CAST(length(prefix) AS INT) AS step, mask,
        (mask & applied) = 0 AS kept,
@@ -82,8 +83,7 @@ def filter_interactions(spark: SparkSession, docs: DataFrame, labels: DataFrame)
     `shapley` sums what the step's filter removes over all orders, wherever it stands.
     """
     cells = stored(spark, failure_cells(spark, docs, labels), "mask-cells")
-    letters = spark.createDataFrame([(c, 1 << i) for i, c in enumerate(FILTERS)], "letter string, bit int")
-    steps = stored(spark, spark.sql(STEPS_SQL, masks=1 << len(FILTERS), filters=letters), "filter-steps")
+    steps = stored(spark, spark.sql(STEPS_SQL, masks=1 << len(FILTERS), filters=FILTERS), "filter-steps")
     total = lambda flag, n="n": F.sum(F.when(F.col(flag), F.col(n)).otherwise(0)).cast("long")
     figures = (cells.join(F.broadcast(steps), "mask").groupBy("part", "prefix", "letter", "step")
                .agg(total("kept").alias("kept"), total("removed").alias("removed"), total("redundant").alias("redundant"),
