@@ -17,6 +17,10 @@ ROUTE_COLUMNS = ["message_id", "batch_id", "received_at", "transaction_id", "rou
                  "velocity_count"]
 
 
+# What decides which delivery of a transaction came first.
+DELIVERY_ORDER = ["received_at", "message_id", "batch_id", "body", "transaction_type"]
+
+
 def dedup_key() -> Column:
     """The transaction a valid delivery carries: its id text, or the raw JSON of a non-text id."""
     return F.coalesce(F.col("transaction_id"),
@@ -55,7 +59,7 @@ def rank_valid_deliveries(d: DataFrame) -> DataFrame:
     many tasks.  Rejected deliveries carry a key of their own, so they spread evenly
     and match nothing.
     """
-    order = ["received_at", "message_id", "batch_id", "body", "transaction_type"]
+    order = DELIVERY_ORDER
     valid = F.col("route").isNull()
     own = F.concat(F.lit("\u0001"), F.xxhash64(*order).cast("string"))
     keyed = d.withColumn("_tkey", F.when(valid, dedup_key()).otherwise(own))
@@ -80,6 +84,14 @@ def route_deliveries(messages: DataFrame, seconds: int = rules.VELOCITY_WINDOW_S
     is_event = F.col("_rank") == 1
     count = velocity_counts_sorted if velocity_strategy == "sorted" else velocity_counts
     scored = count(ranked, "sender_upi_id", "received_at", "message_id", seconds, counted=is_event)
+    return verdicts(scored, is_event, threshold)
+
+
+def verdicts(scored: DataFrame, is_event: Column, threshold: int = rules.VELOCITY_THRESHOLD) -> DataFrame:
+    """Complete `route` (error, invalid or null so far) and give the reason.
+
+    `is_event` marks each transaction's first valid delivery; other valid ones are duplicates.
+    """
     reason = fraud_reason(F.col("velocity_count"), F.col("is_fraud"), threshold)
     return (scored.withColumn("fraud_reason", F.when(is_event, reason))
             .withColumn("route", F.when(F.col("route").isNotNull(), F.col("route"))
@@ -96,7 +108,6 @@ def routes(routed: DataFrame) -> DataFrame:
     return routed.select(*ROUTE_COLUMNS)
 
 
-
 def verdict_view(routed: DataFrame) -> DataFrame:
     return (routed.filter(F.col("route").isin("fraud", "clean"))
             .select("transaction_id", "message_id", "velocity_count",
@@ -115,8 +126,8 @@ def ingest_counters(routed: DataFrame) -> DataFrame:
                     "invalid", "errors", "duplicates")
 
 
-def render_alerts(fraud: DataFrame) -> DataFrame:
-    """One alert subject and six-line body per fraud delivery."""
+def render_alerts(fraud: DataFrame, *keep: str) -> DataFrame:
+    """One alert subject and six-line body per fraud delivery; `keep` adds columns."""
     amt = amount_text()
     subject = F.concat_ws(" ", F.lit("FRAUD ALERT Rs"), amt, F.col("sender_bank_code"))
     body = F.concat_ws("\n",
@@ -126,7 +137,7 @@ def render_alerts(fraud: DataFrame) -> DataFrame:
                        F.concat(F.lit("Sender: "), F.col("sender_upi_id")),
                        F.concat(F.lit("Bank: "), F.col("sender_bank_code")),
                        F.concat(F.lit("Reason: "), F.col("fraud_reason")))
-    return fraud.select("transaction_id", "message_id", subject.alias("subject"), body.alias("body"))
+    return fraud.select(*keep, "transaction_id", "message_id", subject.alias("subject"), body.alias("body"))
 
 
 def alert_digest(fraud: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from paysift import session
 from paysift.operators import decode, ingest as ops
 from paysift.plans import lake_jobs
 from paysift.sources import lake, messages as spool, tables
-from paysift.streaming import ingest as streaming
+from paysift.streaming import ingest as streaming, landing
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,63 +107,65 @@ def sink_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------------
 
-# Arrival-time cut points for spooling the message table into stream files (one micro-batch each).
+# Arrival times at which the message table is cut into the files of a stream.
 STREAM_BOUNDARIES = ["2024-04-01 00:00:00", "2024-07-01 00:00:00", "2024-10-01 00:00:00", "2025-01-01 00:00:00"]
 
 
-def _stream_paths(spark: SparkSession, name: str) -> streaming.StreamPaths:
-    base = session.work_folder(spark, name)
-    return streaming.StreamPaths(landing=f"{base}/landing", lake_root=f"{base}/lake",
-                                 checkpoints=f"{base}/checkpoints")
-
-
 def run_stream(spark: SparkSession, folder: str, stop_at: str | None = None,
                boundaries: list | None = None) -> streaming.StreamPaths:
-    """Spool the message table in arrival order and stream it through the ingest job.
+    """Land the message table file by file through the streaming ingest.
 
-    With `stop_at`, the job first runs on the deliveries received before it, stops, and
-    then restarts from its checkpoints once the rest has landed.  `boundaries` sets the
-    arrival-time cut points between micro-batches.
+    With `stop_at`, the stream first runs on the deliveries received before it, stops, and
+    then restarts from its checkpoint once the rest is there.
     """
     msgs = _messages(spark, folder)
-    paths = _stream_paths(spark, "stream")
-    cuts = STREAM_BOUNDARIES if boundaries is None else list(boundaries)
-    bounds = sorted(set(cuts + ([stop_at] if stop_at else [])))
+    base = session.work_folder(spark, "stream")
+    paths = streaming.StreamPaths(f"{base}/landing", f"{base}/lake", f"{base}/checkpoint")
+    parts = [msgs]
     if stop_at:
-        early = msgs.filter(F.col("received_at") < F.lit(stop_at).cast("timestamp"))
-        late = msgs.filter(F.col("received_at") >= F.lit(stop_at).cast("timestamp"))
-        spool.spool_messages(early, paths.landing, [b for b in bounds if b < stop_at])
-        streaming.run_available(spark, paths)
-        spool.spool_messages(late, paths.landing, [b for b in bounds if b > stop_at])
-    else:
-        spool.spool_messages(msgs, paths.landing, bounds)
-    streaming.run_available(spark, paths)
+        early = F.col("received_at") < F.lit(stop_at).cast("timestamp")
+        parts = [msgs.filter(early), msgs.filter(~early)]
+    for part in parts:
+        spool.spool_messages(part, paths.landing, STREAM_BOUNDARIES if boundaries is None else boundaries)
+        streaming.start_ingest(spark, paths, max_files_per_trigger=3).awaitTermination()
     return paths
 
 
+def _streamed(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return landing.read_deliveries(spark, run_stream(spark, folder, **options).lake_root)
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return streaming.read_routes(spark, run_stream(spark, folder).lake_root)
+    return ops.routes(_streamed(spark, folder))
 
 
 def stream_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
-    return streaming.read_routes(spark, run_stream(spark, folder, stop_at="2024-07-01 00:00:00").lake_root)
+    return ops.routes(_streamed(spark, folder, stop_at="2024-07-01 00:00:00"))
 
 
 def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    return streaming.read_first_deliveries(spark, run_stream(spark, folder).lake_root)
+    return landing.first_deliveries(_streamed(spark, folder))
 
 
 def stream_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return streaming.read_events(spark, run_stream(spark, folder).lake_root)
+    return streaming.sender_velocity(_streamed(spark, folder))
 
 
 def velocity_processing_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Sender velocity counted by the processing clock of each stream batch (not repeatable)."""
-    paths = run_stream(spark, folder)
-    out = f"{paths.checkpoints}/processing-velocity-out"
-    with streaming.state_partitions(spark):
-        streaming.start_processing_time_velocity(spark, paths, out).awaitTermination()
-    return spark.read.parquet(out)
+    """Sender velocity counted by the clock at which the stream processed each payment (not repeatable)."""
+    return streaming.processing_time_velocity(_streamed(spark, folder))
+
+
+def correct_late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts that change when every second delivery batch lands late.
+
+    Batches with an even number land first.  The others were held up, although they arrived
+    in between; landing them corrects the lake.
+    """
+    msgs, root = _messages(spark, folder), session.work_folder(spark, "late-landings")
+    landing.land(spark, msgs.filter("batch_id % 2 = 0"), root, "1-on-time")
+    landing.land(spark, msgs.filter("batch_id % 2 <> 0"), root, "2-held-up")
+    return landing.corrected_verdicts(spark, root, "2-held-up")
 
 
 # --- whole-lake refresh ---------------------------------------------------------------

@@ -12,7 +12,7 @@ Layout under one root (any Hadoop-compatible path):
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paysift.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LANDING_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS
 
@@ -139,35 +139,45 @@ def write_fraud_alerts(df: DataFrame, root: str, load: str) -> None:
     Writing a load again replaces its files on every date, and no other load's.  An alert
     without an arrival time lies under 1970/01/01.
     """
-    alerts = df.select("transaction_id", "message_id", "received_at", "fraud_reason", F.col("body").alias("payload"),
-                       F.coalesce(F.date_format("received_at", "yyyy/MM/dd"), F.lit("1970/01/01")).alias("arrival"))
-    write_plain_folders(alerts, root, "arrival", load)
+    alerts = fraud_alert_rows(df).withColumn("folder", alert_folder(F.lit(load)))
+    folders = {r[0] for r in alerts.select("folder").distinct().collect()} | _alert_folders_of(df.sparkSession, root, load)
+    replace_folders(alerts.drop("received_day"), root, folders)
 
 
-def write_plain_folders(df: DataFrame, root: str, folder: str, load: str) -> None:
-    """Write each row as JSON under `root/<value of folder>/load=<load>/`, in one job.
+def fraud_alert_rows(fraud: DataFrame, *keep: str) -> DataFrame:
+    """What an alert stores of a flagged delivery, and the day whose folder it goes to; `keep` adds columns."""
+    day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+    return fraud.select(*keep, "transaction_id", "message_id", "received_at", "fraud_reason", F.col("body").alias("payload"),
+                        day.alias("received_day"))
 
-    A partitioned write can only name folders `column=value`.  So the folders are given to a
-    short-lived table as the places of its partitions, and Spark replaces their contents when
-    the job commits.  Only the folder names, one per day, come to the driver.
+
+def alert_folder(load: Column) -> Column:
+    return F.concat(F.date_format("received_day", "yyyy/MM/dd"), F.lit("/load="), load)
+
+
+def replace_folders(df: DataFrame, root: str, folders: set[str], fmt: str = "json") -> None:
+    """Make `folders` under `root` hold exactly the rows of `df` that name them in the column `folder`.
+
+    One job writes all of them; a folder that no row names ends empty, and others stay as they
+    are.  A partitioned write can only name folders `column=value` and clears either all of
+    them or none that it leaves empty.  So the folders are given to a short-lived table as the
+    places of its partitions, and Spark replaces their contents.  `folders` is a list on the
+    driver: keep it to days and loads.
     """
-    spark, root = df.sparkSession, root.rstrip("/")
-    names = {r[0] for r in df.select(folder).distinct().collect()} | _folders_of_load(spark, root, load)
-    if not names:
+    if not folders:
         return
-    own = uuid.uuid4().hex
+    spark, root, own = df.sparkSession, root.rstrip("/"), uuid.uuid4().hex
     table, unused = f"paysift_folders_{own}", f"{root}/_table-{own}"
     # an overwrite clears the partitions' places only if the table's own folder exists
     _file_system(spark, unused).mkdirs(spark._jvm.org.apache.hadoop.fs.Path(unused))
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != folder)
-    spark.sql(f"CREATE TABLE {table} ({columns}, `{folder}` string) USING json PARTITIONED BY (`{folder}`) "
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != "folder")
+    spark.sql(f"CREATE TABLE {table} ({columns}, folder string) USING {fmt} PARTITIONED BY (folder) "
               f"LOCATION '{_quoted(unused)}'")
     try:
-        places = " ".join(f"PARTITION (`{folder}`='{_quoted(n)}') LOCATION '{_quoted(f'{root}/{n}/load={load}')}'"
-                          for n in sorted(names))
+        places = " ".join(f"PARTITION (folder='{_quoted(n)}') LOCATION '{_quoted(f'{root}/{n}')}'" for n in sorted(folders))
         spark.sql(f"ALTER TABLE {table} ADD {places}")
-        rows = df.select(*[c for c in df.columns if c != folder], folder)
-        rows.hint("rebalance", folder).write.insertInto(table, overwrite=True)
+        rows = df.select(*[c for c in df.columns if c != "folder"], "folder")
+        rows.hint("rebalance", "folder").write.insertInto(table, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE {table}")
         _file_system(spark, unused).delete(spark._jvm.org.apache.hadoop.fs.Path(unused), True)
@@ -177,11 +187,11 @@ def _quoted(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def _folders_of_load(spark: SparkSession, root: str, load: str) -> set[str]:
-    """The date folders, as `yyyy/MM/dd`, that already hold files of a load."""
-    pattern = f"{root}/*/*/*/load={load}"
+def _alert_folders_of(spark: SparkSession, root: str, load: str) -> set[str]:
+    """The folders, as `yyyy/MM/dd/load=<load>`, that already hold alerts of a load."""
+    pattern = f"{root.rstrip('/')}/*/*/*/load={load}"
     found = _file_system(spark, root).globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
-    return {"/".join(f.getPath().toString().split("/")[-4:-1]) for f in found}
+    return {"/".join(f.getPath().toString().split("/")[-4:]) for f in found}
 
 
 def scan_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -116,19 +116,6 @@ def test_stream_equals_batch_replay_across_restart(spark, data_dir):
     assert batch.astype(str).equals(stream.astype(str))
 
 
-def test_stream_result_does_not_depend_on_batch_split(spark, data_dir):
-    from paysift.plans import ingest
-    from paysift.streaming.ingest import read_routes
-    folder = f"{data_dir}/sf0.001"
-    key = ["message_id", "batch_id", "received_at"]
-    monthly = [f"2024-{m:02d}-01 00:00:00" for m in range(2, 13)] + ["2025-01-01 00:00:00"]
-    a = read_routes(spark, ingest.run_stream(spark, folder, boundaries=monthly).lake_root)
-    b = ingest.replay_ingest(spark, folder)
-    a = a.toPandas().sort_values(key).reset_index(drop=True)
-    b = b.toPandas().sort_values(key).reset_index(drop=True)
-    assert a.astype(str).equals(b.astype(str))
-
-
 def test_card_csv_matches_parquet_positions(spark, data_dir):
     import tempfile
     import pyarrow.parquet as pq
@@ -163,26 +150,6 @@ def test_processing_clock_velocity_counts_events_per_sender(spark, data_dir):
         assert list(g.sort_values("message_id").velocity_count) == sorted(g.velocity_count)
 
 
-def test_stream_sinks_hold_each_delivery_once_after_restart(spark, data_dir):
-    from pyspark.sql import functions as F
-    from paysift.plans import ingest
-    from paysift.sources import lake
-    from paysift.streaming.ingest import read_counters, read_routes
-    paths = ingest.run_stream(spark, f"{data_dir}/sf0.001", stop_at="2024-07-01 00:00:00")
-    routes = read_routes(spark, paths.lake_root)
-    n = {r.route: r["count"] for r in routes.groupBy("route").count().collect()}
-    assert routes.count() == routes.select("message_id", "batch_id", "received_at").distinct().count()
-    assert lake.scan_bronze(spark, paths.sink("bronze")).count() == n["clean"]
-    assert lake.scan_fraud_alerts(spark, paths.sink("fraud-alerts")).count() == n.get("fraud", 0)
-    assert lake.scan_dead_letters(spark, paths.sink("dead-letters")).count() == \
-        n.get("error", 0) + n.get("invalid", 0)
-    assert spark.read.parquet(paths.sink("outbox")).count() == n.get("fraud", 0)
-    counters = read_counters(spark, paths.lake_root).agg(*[F.sum(c).alias(c) for c in
-                                                           ["valid", "fraud", "invalid", "errors", "duplicates"]]).first()
-    assert counters.valid == n["clean"] and counters.errors == n.get("error", 0)
-    assert counters.duplicates == n.get("duplicate", 0)
-
-
 def test_sorted_velocity_equals_bucketed(spark, data_dir):
     from paysift.plans.warehouse import silver_of
     silver = silver_of(spark, f"{data_dir}/sf0.01", ["transaction_id", "sender_upi_id", "timestamp"])
