@@ -12,7 +12,7 @@ Layout under one root (any Hadoop-compatible path):
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from paysift.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LANDING_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS
 
@@ -49,10 +49,19 @@ def write_load(df: DataFrame, path: str, load: str, fmt: str = "parquet", by: tu
 
 
 def read_layer(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read a layer with a fixed schema; a layer that was never written is empty."""
+    """Read a layer with a fixed schema; a layer that was never written is empty.
+
+    Folders that a stopped rewrite has new contents for are read from those.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).format(fmt).load(path)
+    read = lambda root: spark.read.schema(schema).option("basePath", root).format(fmt).load(root)
+    rows = read(path)
+    for aside in _rewrites_ready(spark, path):
+        replaced = spark.read.parquet(f"{aside}/folders").withColumnRenamed("folder", "_folder")
+        kept = rows.withColumn("_folder", folder_of(path)).join(F.broadcast(replaced), "_folder", "left_anti").drop("_folder")
+        rows = kept.unionByName(read(f"{aside}/new"))
+    return rows
 
 
 def write_bronze(df: DataFrame, path: str, load: str = "landed", max_records_per_file: int = 0) -> None:
@@ -67,12 +76,14 @@ def write_bronze(df: DataFrame, path: str, load: str = "landed", max_records_per
                tuple(LANDING_COLUMNS), max_records_per_file)
 
 
-def scan_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Read Bronze JSON with the explicit 20-field schema plus the landing folders.
+def scan_bronze(spark: SparkSession, path: str, load: str | None = None) -> DataFrame:
+    """Read Bronze JSON with the explicit 20-field schema plus the landing folders; one load only, if named.
 
     No inference pass, and a layer written by only one producer still has every column.
     """
-    return read_layer(spark, path, BRONZE_SCHEMA, "json").select(*BRONZE_COLUMNS)
+    schema = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("load", T.StringType())])
+    rows = read_layer(spark, path, schema, "json")
+    return (rows if load is None else rows.where(F.col("load") == load)).select(*BRONZE_COLUMNS)
 
 
 # --- Silver -----------------------------------------------------------------
@@ -91,12 +102,15 @@ def scan_silver(spark: SparkSession, path: str) -> DataFrame:
     The bank column comes from the stored bank code, since a folder name cannot hold an
     empty code.
     """
-    from paysift.operators.silver import bronze_to_silver
-    schema = bronze_to_silver(spark.createDataFrame([], BRONZE_SCHEMA)).schema
-    return (read_layer(spark, path, schema).withColumn("partition_bank", F.col("sender_bank_code"))
+    return (read_layer(spark, path, silver_schema(spark)).withColumn("partition_bank", F.col("sender_bank_code"))
             .select(*SILVER_COLUMNS))
 
 
+def silver_schema(spark: SparkSession) -> T.StructType:
+    from paysift.operators.silver import bronze_to_silver
+    return bronze_to_silver(spark.createDataFrame([], BRONZE_SCHEMA)).schema
+
+
 # --- Gold -------------------------------------------------------------------
 
 def write_gold(df: DataFrame, root: str, metric: str) -> None:
@@ -155,14 +169,15 @@ def alert_folder(load: Column) -> Column:
     return F.concat(F.date_format("received_day", "yyyy/MM/dd"), F.lit("/load="), load)
 
 
-def replace_folders(df: DataFrame, root: str, folders: set[str], fmt: str = "json") -> None:
+def replace_folders(df: DataFrame, root: str, folders: set[str], fmt: str = "json", dealt: bool = False) -> None:
     """Make `folders` under `root` hold exactly the rows of `df` that name them in the column `folder`.
 
     One job writes all of them; a folder that no row names ends empty, and others stay as they
     are.  A partitioned write can only name folders `column=value` and clears either all of
     them or none that it leaves empty.  So the folders are given to a short-lived table as the
     places of its partitions, and Spark replaces their contents.  `folders` is a list on the
-    driver: keep it to days and loads.
+    driver: keep it to days and loads.  Rows that are `dealt` stay in their tasks, which then
+    decide how many files a folder gets.
     """
     if not folders:
         return
@@ -177,7 +192,7 @@ def replace_folders(df: DataFrame, root: str, folders: set[str], fmt: str = "jso
         places = " ".join(f"PARTITION (folder='{_quoted(n)}') LOCATION '{_quoted(f'{root}/{n}')}'" for n in sorted(folders))
         spark.sql(f"ALTER TABLE {table} ADD {places}")
         rows = df.select(*[c for c in df.columns if c != "folder"], "folder")
-        rows.hint("rebalance", "folder").write.insertInto(table, overwrite=True)
+        (rows if dealt else rows.hint("rebalance", "folder")).write.insertInto(table, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE {table}")
         _file_system(spark, unused).delete(spark._jvm.org.apache.hadoop.fs.Path(unused), True)
@@ -206,3 +221,54 @@ def scan_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
 def scan_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Every rendered fraud alert text."""
     return read_layer(spark, root, OUTBOX_SCHEMA).select("transaction_id", "message_id", "subject", "body")
+
+
+# --- Rewriting folders of a layer --------------------------------------------------------
+
+def rewrite_folders(df: DataFrame, root: str, folders: set[str], fmt: str) -> None:
+    """Replace whole folders of a layer by the rows of `df`, which may come from these folders.
+
+    The new contents are first written aside and marked ready; from then on `read_layer` takes
+    them instead of the old ones.  They are then copied into place.  So every row is there
+    exactly once whenever the job stops, and `finish_rewrites` completes a stopped copy.  `df`
+    names each row's folder in `folder`, as for `replace_folders`.
+    """
+    if not folders:
+        return
+    spark = df.sparkSession
+    aside = f"{root.rstrip('/')}/_rewrite-{uuid.uuid4().hex}"
+    replace_folders(df, f"{aside}/new", folders, fmt, dealt=True)
+    spark.createDataFrame([(f,) for f in sorted(folders)], "folder string").coalesce(1).write.parquet(f"{aside}/folders")
+    _file_system(spark, aside).create(spark._jvm.org.apache.hadoop.fs.Path(f"{aside}/_ready")).close()
+    _publish(spark, root, aside, fmt, df.drop("folder").schema)
+    _file_system(spark, aside).delete(spark._jvm.org.apache.hadoop.fs.Path(aside), True)
+
+
+def finish_rewrites(spark: SparkSession, root: str, fmt: str, schema) -> None:
+    """Copy into place what an earlier, stopped `rewrite_folders` had ready."""
+    for aside in _rewrites_ready(spark, root):
+        _publish(spark, root, aside, fmt, schema)
+
+
+def _publish(spark: SparkSession, root: str, aside: str, fmt: str, schema) -> None:
+    folders = {r[0] for r in spark.read.parquet(f"{aside}/folders").collect()}
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").format(fmt).load(f"{aside}/new")
+    # a part of a file would become a file of its own, so whole files are dealt to the tasks
+    rows = (rows.select("*", folder_of(f"{aside}/new").alias("folder"), F.col("_metadata.file_path").alias("_file"))
+            .repartition("folder", "_file").drop("_file"))
+    replace_folders(rows, root, folders, fmt, dealt=True)
+    _file_system(spark, aside).create(spark._jvm.org.apache.hadoop.fs.Path(f"{aside}/_done")).close()
+
+
+def _rewrites_ready(spark: SparkSession, root: str) -> list[str]:
+    """Rewrites that are ready but not yet copied into place."""
+    path, fs = spark._jvm.org.apache.hadoop.fs.Path, _file_system(spark, root)
+    ready = fs.globStatus(path(f"{root.rstrip('/')}/_rewrite-*/_ready")) or []
+    asides = [r.getPath().getParent().toString() for r in ready]
+    return [a for a in asides if not fs.exists(path(f"{a}/_done"))]
+
+
+def folder_of(root: str) -> Column:
+    """The folder under `root` of the file that a row was read from."""
+    inner = F.substring_index("_metadata.file_path", f"/{root.rstrip('/').split('/')[-1]}/", -1)
+    return F.url_decode(F.replace(F.regexp_replace(inner, "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
