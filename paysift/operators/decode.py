@@ -132,9 +132,26 @@ def reject_columns(df: DataFrame) -> DataFrame:
     return found.withColumns({"reject_code": F.col("_failed.code"), "reject_reason": F.col("_failed.reason")}).drop("_failed")
 
 
-def checked(df: DataFrame) -> DataFrame:
+def mended_fields(df: DataFrame) -> DataFrame:
+    """Put right what producers are known to get wrong; needs the typed fields and `_v`.
+
+    An amount given as text that reads as a JSON number is taken as that number, and a bank code
+    that differs from an accepted one in case or outer white space only is taken as that one.
+    """
+    text = F.when(F.col("parsed") & (_json_type(F.col("_v"), "amount") == "STRING"),
+                  F.try_variant_get(F.col("_v"), "$.amount", "string"))
+    number = F.when(text.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+    bank = F.upper(F.regexp_replace("sender_bank_code", r"(?U)^\s+|\s+\z", ""))
+    return df.withColumns({
+        "amount": F.coalesce("amount", number),
+        "amount_is_number": F.col("amount_is_number") | number.isNotNull(),
+        "sender_bank_code": F.when(bank.isin(rules.ACCEPTED_BANKS), bank).otherwise(F.col("sender_bank_code"))})
+
+
+def checked(df: DataFrame, mend: bool = False) -> DataFrame:
     """Messages with their typed fields and the first ingest rule each breaks, every value computed once."""
-    found = reject_columns(typed_fields(parse_bodies(df)))
+    typed = typed_fields(parse_bodies(df))
+    found = reject_columns(mended_fields(typed) if mend else typed)
     added = {c: F.col(c) for c in found.columns if c not in df.columns and c != "_v"}
     return computed_once(found, added, df.columns)
 

@@ -27,9 +27,9 @@ def dedup_key() -> Column:
                       F.concat(F.lit("\u0000"), F.get_json_object(F.col("body"), "$.transaction_id")))
 
 
-def checked_deliveries(messages: DataFrame) -> DataFrame:
+def checked_deliveries(messages: DataFrame, mend: bool = False) -> DataFrame:
     """Deliveries with typed fields, validation and a pre-route: error, invalid or null (valid)."""
-    d = checked(deliveries(messages))
+    d = checked(deliveries(messages), mend)
     pre = F.when(~F.col("parsed"), "error").when(F.col("reject_code").isNotNull(), "invalid")
     return d.withColumn("route", pre)
 
@@ -104,8 +104,9 @@ def verdicts(scored: DataFrame, is_event: Column, threshold: int = rules.VELOCIT
 
 
 def routes(routed: DataFrame) -> DataFrame:
-    """The route table: one row per delivery."""
-    return routed.select(*ROUTE_COLUMNS)
+    """The route table: one row per delivery; why a body can't be read is told with its dead letter only."""
+    return (routed.withColumn("reason", F.when(F.col("route") != "error", F.col("reason")))
+            .select(*ROUTE_COLUMNS))
 
 
 def verdict_view(routed: DataFrame) -> DataFrame:

@@ -168,6 +168,13 @@ def correct_late_landings(spark: SparkSession, folder: str) -> DataFrame:
     return landing.corrected_verdicts(spark, root, "2-held-up")
 
 
+def redrive_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of every dead letter once known producer faults are mended."""
+    root = session.work_folder(spark, "redrive")
+    landing.land(spark, _messages(spark, folder), root, "1-messages")
+    return landing.redrive(spark, root, "2-redrive")
+
+
 # --- whole-lake refresh ---------------------------------------------------------------
 
 def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:

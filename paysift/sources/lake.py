@@ -10,6 +10,7 @@ Layout under one root (any Hadoop-compatible path):
   quarantine/                      Parquet, Bronze rows Silver rejects
 """
 
+import functools
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -106,6 +107,7 @@ def scan_silver(spark: SparkSession, path: str) -> DataFrame:
             .select(*SILVER_COLUMNS))
 
 
+@functools.cache
 def silver_schema(spark: SparkSession) -> T.StructType:
     from paysift.operators.silver import bronze_to_silver
     return bronze_to_silver(spark.createDataFrame([], BRONZE_SCHEMA)).schema

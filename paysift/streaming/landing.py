@@ -75,18 +75,51 @@ def _days(df: DataFrame, around: int = 0) -> list[dt.date]:
 def land(spark: SparkSession, messages: DataFrame, root: str, load: str) -> None:
     """Add messages to the ledger at `root` and bring every store in line with it."""
     held = newest(entries(spark, root).where(F.col("load") < load))
-    arrival = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
-    found = stored(ops.checked_deliveries(messages).withColumns({
-        "delivery": _delivery_id(), "arrival": arrival, "processed_at": F.current_timestamp(),
-        "payment": F.when(F.col("route").isNull(), ops.dedup_key())}), "landing")
+    found = stored(_identified(ops.checked_deliveries(messages)), "landing")
     known = held.where(F.col("arrival").isin(_days(found))).select("delivery")
     fresh, displaced = _first_copies(found.join(known, "delivery", "left_anti"), held)
-    judged = _judge(fresh, displaced, held)
-    path = lake.layer_path(root, "ledger")
-    lake.write_load(judged.select(*[f.name for f in LEDGER_SCHEMA if f.name != "load"]), path, load, by=("arrival",))
+    _record(spark, root, load, _judge(fresh, displaced, held))
+
+
+def _identified(checked: DataFrame) -> DataFrame:
+    return checked.withColumns({
+        "delivery": _delivery_id(), "arrival": F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")),
+        "processed_at": F.current_timestamp(), "payment": F.when(F.col("route").isNull(), ops.dedup_key())})
+
+
+def _record(spark: SparkSession, root: str, load: str, judged: DataFrame) -> None:
+    lake.write_load(judged.select(*[f.name for f in LEDGER_SCHEMA if f.name != "load"]), lake.layer_path(root, "ledger"), load,
+                    by=("arrival",))
     _write_stores(spark, root, load)
 
 
+def redrive(spark: SparkSession, root: str, load: str) -> DataFrame:
+    """Send dead letters through ingest again with known producer faults mended; what became of each.
+
+    A recovered payment takes its place by its own arrival time and counts toward velocity there,
+    together with the payments accepted before, whose verdicts stay.  A transaction that was
+    accepted before, or that an earlier recovered delivery carries, is a duplicate.  Stores
+    follow as after a landing: recovered payments leave the dead letters.
+    """
+    held = newest(entries(spark, root).where(F.col("load") < load))
+    dead = held.where(F.col("route").isin("error", "invalid"))
+    again = _identified(ops.checked_deliveries(dead, mend=True))
+    again = stored(again.join(dead.select("delivery", F.col("load").alias("corrects")), "delivery"), "redriven")
+    accepted = held.where("is_first")
+    order = F.struct(*ops.DELIVERY_ORDER)
+    firsts = (again.where("payment is not null").groupBy("payment").agg(F.min(order).alias("_first"))
+              .join(accepted.select("payment"), "payment", "left_anti"))
+    marked = stored(again.join(firsts, "payment", "left")
+                    .withColumn("is_first", F.coalesce(order == F.col("_first"), F.lit(False))).drop("_first"), "marked")
+    near = _near(marked.where("is_first").select("sender_upi_id", _bucket().alias("_b"), "arrival").where("sender_upi_id is not null"), held)
+    rows = marked.withColumn("_mine", F.lit(True)).unionByName(
+        near.select("sender_upi_id", "received_at", "message_id", "is_first"), allowMissingColumns=True)
+    counted = velocity_counts(rows, "sender_upi_id", "received_at", "message_id", _WIDTH, counted=F.col("is_first"))
+    judged = stored(ops.verdicts(counted.where("_mine"), F.col("is_first")), "rejudged")
+    _record(spark, root, load, judged.where(~F.col("route").isin("error", "invalid")))
+    return ops.routes(judged).drop("velocity_count")
+
+
 def _first_copies(fresh: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mark each transaction's first copy among new rows; find those on record that no longer are."""
     order = F.struct(*ops.DELIVERY_ORDER)
@@ -99,18 +132,28 @@ def _first_copies(fresh: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFra
     return stored(marked, "fresh"), rivals.where(F.col("_best") < order).drop("_best").withColumn("is_first", F.lit(False))
 
 
+def _bucket() -> Column:
+    return F.floor(F.unix_micros("received_at") / (_WIDTH * 1_000_000))
+
+
+def _near(moved: DataFrame, held: DataFrame) -> DataFrame:
+    """Payments on record whose counts the payments in `moved` (sender, bucket, arrival) may change.
+
+    That is so in a payment's own bucket and the next; the bucket before is read as context and
+    has no `_recount`.
+    """
+    near = (moved.select("sender_upi_id", F.explode(F.array([
+                F.struct((F.col("_b") + k).alias("_bucket"), F.lit(k >= 0).alias("_recount")) for k in (-1, 0, 1)])).alias("n"))
+            .groupBy("sender_upi_id", "n._bucket").agg(F.max("n._recount").alias("_recount")))
+    return (held.where(F.col("is_first") & F.col("arrival").isin(_days(moved, around=1))).withColumn("_bucket", _bucket())
+            .join(near, ["sender_upi_id", "_bucket"]).drop("_bucket"))
+
+
 def _judge(fresh: DataFrame, displaced: DataFrame, held: DataFrame) -> DataFrame:
     """New deliveries with their verdicts, and older ones whose verdict they change."""
-    sender, bucket = F.col("sender_upi_id"), F.floor(F.unix_micros("received_at") / (_WIDTH * 1_000_000))
-    moved = stored(fresh.where("is_first").select(sender, bucket.alias("_b"), "arrival")
-                   .union(displaced.select(sender, bucket.alias("_b"), "arrival")).where("sender_upi_id is not null"), "moved")
-    # the bucket before is read as context; counts can change in the payment's own bucket and the next
-    near = (moved.select(sender, F.explode(F.array([F.struct((F.col("_b") + k).alias("_bucket"), F.lit(k >= 0).alias("_recount"))
-                                                    for k in (-1, 0, 1)])).alias("n"))
-            .groupBy("sender_upi_id", "n._bucket").agg(F.max("n._recount").alias("_recount")))
-    others = (held.where(F.col("is_first") & F.col("arrival").isin(_days(moved, around=1))).withColumn("_bucket", bucket)
-              .join(near, ["sender_upi_id", "_bucket"]).drop("_bucket")
-              .join(displaced.select("delivery"), "delivery", "left_anti"))
+    place = ["sender_upi_id", _bucket().alias("_b"), "arrival"]
+    moved = stored(fresh.where("is_first").select(*place).union(displaced.select(*place)).where("sender_upi_id is not null"), "moved")
+    others = _near(moved, held).join(displaced.select("delivery"), "delivery", "left_anti")
     old = F.struct(*_VERDICT)
     again = others.unionByName(displaced.withColumn("_recount", F.lit(True)))
     again = again.select(*[c for c in again.columns if c not in _VERDICT and c not in ("load", "corrects")],
@@ -157,7 +200,9 @@ def _write_stores(spark: SparkSession, root: str, load: str) -> None:
     alerts = lake.fraud_alert_rows(fraud, "load").withColumn("folder", lake.alert_folder(F.col("load")))
     lake.replace_folders(alerts.drop("received_day", "load"), path("fraud-alerts"),
                          {f"{d:%Y/%m/%d}/load={owner}" for owner, days in touched.items() for d in days})
-    lake.write_dead_letters(new.where(F.col("route").isin("error", "invalid")), path("dead-letters"), load)
+    letters = now.where(F.col("load").isin(list(touched)) & F.col("route").isin("error", "invalid"))
+    lake.replace_folders(letters.select(*lake.DEAD_LETTER_COLUMNS, F.concat(F.lit("load="), "load").alias("folder")),
+                         path("dead-letters"), {f"load={owner}" for owner in touched})
 
     # counters and digests cover a whole delivery batch, whichever landings its deliveries came with
     batches = new.select("batch_id").distinct()

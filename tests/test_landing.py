@@ -56,7 +56,7 @@ def test_a_landing_stopped_midway_is_put_right_by_repeating_it(spark, folder, re
     msgs, root = ingest._messages(spark, folder), str(tmp_path)
     landing.land(spark, msgs.filter("batch_id % 2 = 0"), root, "1")
     with monkeypatch.context() as m:
-        m.setattr(lake, "write_dead_letters", lambda *_: 1 / 0)
+        m.setattr(ops, "ingest_counters", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             landing.land(spark, msgs.filter("batch_id % 2 = 1"), root, "2")
     landing.land(spark, msgs.filter("batch_id % 2 = 1"), root, "2")
@@ -88,6 +88,28 @@ def test_late_payments_make_later_ones_fraud_or_duplicates_across_midnight(spark
     assert landing.read_digests(spark, root).isEmpty()
 
 
+def broken(message, **fields):
+    """A made-up payment with some fields spoilt."""
+    *rest, body = message
+    return (*rest, json.dumps(json.loads(body) | fields))
+
+
+def test_mended_dead_letters_take_their_place_and_old_verdicts_stay(spark, tmp_path):
+    root = str(tmp_path)
+    good = [payment(i, 30 * i) for i in (1, 2, 4, 6)] + [payment(20, 0, "known", "user2@sbi")]
+    bad = [broken(payment(3, 90), amount="12.50"), broken(payment(5, 150), sender_bank_code=" sbi\n"), broken(payment(7, 10), amount="1,5"),
+           broken(payment(8, 20, "known", "user2@sbi"), amount="7"), broken(payment(9, 40, "new", "user2@sbi"), amount="250000.50"),
+           broken(payment(10, 50, "t3"), amount="3"), (11, 1, START, "normal", "{bad")]
+    landing.land(spark, spark.createDataFrame(good + bad, MESSAGE_SCHEMA), root, "1")
+    got = {r["message_id"]: (r["route"], r["reason"]) for r in landing.redrive(spark, root, "2").collect()}
+    assert got == {3: ("duplicate", None), 10: ("clean", None), 5: ("fraud", "Velocity fraud: 5 in 5 mins"), 7: ("invalid", "Amount not a number"),
+                   8: ("duplicate", None), 9: ("invalid", "Invalid amount: 250000.50"), 11: ("error", None)}
+    assert {r[0] for r in lake.scan_bronze(spark, f"{root}/bronze").select("transaction_id").collect()} == {"t1", "t2", "t3", "t4", "t6", "known"}
+    assert {r[0] for r in lake.scan_dead_letters(spark, f"{root}/dead-letters").select("message_id").collect()} == {7, 9, 11}
+    assert [r["message_id"] for r in lake.scan_fraud_alerts(spark, f"{root}/fraud-alerts").collect()] == [5]
+    assert {r["route"] for r in landing.redrive(spark, root, "3").collect()} == {"invalid", "error"}
+
+
 def test_the_stream_continues_from_its_checkpoint_and_keeps_every_store_whole(spark, folder, replayed):
     paths = ingest.run_stream(spark, folder, stop_at="2024-07-01 00:00:00")
     assert_same_lake(spark, paths.lake_root, replayed)
