@@ -7,8 +7,9 @@ stream (paysift.streaming.ingest); the stream_* queries run the streaming job it
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysift import session
-from paysift.operators import decode, ingest as ops
+from paysift.operators import decode, ingest as ops, risk
 from paysift.plans import lake_jobs
+from paysift.plans.warehouse import scored_history
 from paysift.sources import lake, messages as spool, tables
 from paysift.streaming import ingest as streaming, landing
 
@@ -65,6 +66,11 @@ def fraud_alerts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return ops.fraud_alerts_by_hour(_fraud(spark, folder))
 
 
+def sender_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Senders ranked by their fraud alerts in history and in the message table."""
+    return risk.sender_risk_profile(scored_history(spark, folder), routed_messages(spark, folder))
+
+
 # --- replay with sinks -------------------------------------------------------------
 
 def run_replay(spark: SparkSession, folder: str, lake_root: str) -> None:

@@ -10,7 +10,7 @@ the session's checkpoint folder and return what they read back.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysift import session
-from paysift.operators import dedup, gold, quality, reports, silver as silver_ops, velocity
+from paysift.operators import dedup, gold, quality, reports, risk, silver as silver_ops, velocity
 from paysift.operators.enrich import enrich_bank as _enrich_bank, enrich_merchant as _enrich_merchant, \
     known_banks_only as _known_banks_only
 from paysift.plans import lake_jobs
@@ -249,3 +249,22 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
 def register_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Build a lake and register it; tables of an earlier run are pointed at the new files."""
     return lake_jobs.register_catalog(spark, _built_lake(spark, folder), replace=True)
+
+
+def lake_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of every layer of a built lake, also those that nothing fails."""
+    root = _built_lake(spark, folder)
+    silver = lake.scan_silver(spark, lake.layer_path(root, "silver"))
+    gold_tables = {m: lake.scan_gold(spark, root, m) for m in gold.GOLD_METRICS}
+    return (quality.layer_checks(lake.scan_bronze(spark, lake.layer_path(root, "bronze")), "bronze")
+            .unionByName(quality.layer_checks(silver, "silver")).unionByName(quality.gold_balance(silver, gold_tables)))
+
+
+def fraud_rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of both fraud signals over labelled history, at every threshold."""
+    return risk.fraud_rule_backtest(scored_history(spark, folder))
+
+
+def scored_history(spark: SparkSession, folder: str) -> DataFrame:
+    needed = ["transaction_id", "sender_upi_id", "timestamp", "is_fraud", "fraud_score", "status"]
+    return risk.scored_history(silver_of(spark, folder, needed))
