@@ -1,8 +1,10 @@
 """Shared steps of the document operators: row keys, label folds, and tables written for reuse."""
 
+import pickle
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from paysift.session import work_folder
 
@@ -52,6 +54,35 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
             .join(F.broadcast(picked), "doc_id").select("doc_id", TEXT, "_label"))
 
 
+def fit_in_task(sample: DataFrame, fit):
+    """Train on a bounded sample in one task and return the model; the driver sees neither texts nor arrays.
+
+    `fit(table)` gets the whole sample ordered by doc_id, as an Arrow table, and returns the model.
+    """
+    def run(batches):
+        rows = pa.Table.from_batches(list(batches), fields)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(rows.sort_by("doc_id")))], pa.binary())], ["model"])
+
+    fields = to_arrow_schema(sample.schema)
+    found = sample.coalesce(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found[0]) if found else fit(fields.empty_table())
+
+
+def maybe_among(rows: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
+    """Drop most rows whose key is not in `keys` before they are shuffled; rows whose key is stay all.
+
+    The keys are marked in a bitmap of at most 16 MB, whatever their number, so it can always be
+    broadcast.  The more keys there are, the more other rows pass too.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 27))
+    page, bit = F.shiftright(place(key), 15), place(key).bitwiseAND(32767)
+    pages = (keys.select(place(keys.columns[0]).alias("_p")).groupBy(F.shiftright("_p", 15).alias("_page"))
+             .agg(F.bitmap_construct_agg(F.col("_p").bitwiseAND(32767)).alias("_bits")))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.join(F.broadcast(pages), (page == F.col("_page")) & marked).select(*rows.columns)
+
+
 def score_texts(rows: DataFrame, scorer, outputs: dict[str, pa.DataType]) -> DataFrame:
     """Add columns computed from the last column, a text, by `scorer(texts) -> list of arrays`."""
     from paysift.llm.hashing import record_pieces

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysift.llm import hashing
 from paysift.llm.components import connected_components
-from paysift.llm.documents import KEY, TEXT, keyed, stored
+from paysift.llm.documents import KEY, TEXT, keyed, maybe_among, stored
 
 
 def prefix_depth(threshold: float, trees: int, deepest: int, recall: float) -> int:
@@ -148,6 +148,7 @@ def _verified(spark, docs, classes, candidates, words, threshold, block):
     placed = stored(spark, placed, "candidates")
     packs = max(1, math.ceil(placed.count() / block))
     work = placed.withColumn("pack", F.pmod(F.xxhash64("component", "low", "high"), F.lit(packs)))
-    return stored(spark, keyed(docs).join(work, F.col(KEY) == F.col("node")).drop(KEY)
+    texts = maybe_among(keyed(docs), placed.select("node"))
+    return stored(spark, texts.join(work, F.col(KEY) == F.col("node")).drop(KEY)
                   .groupBy("pack").applyInPandas(_verify(words, threshold), "node long, head long, links long"),
                   "links")

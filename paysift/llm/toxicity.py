@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from paysift.llm import hashing
-from paysift.llm.documents import TEXT, labelled_sample, score_texts
+from paysift.llm.documents import TEXT, fit_in_task, labelled_sample, score_texts
 
 #: Names of groups; a word is swapped for the next one of its row.
 IDENTITY_TERMS = (
@@ -133,8 +133,8 @@ def fit(texts: list[str], labels: np.ndarray, penalty: float = 10.0, features: i
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6_000, folds: int = 5,
                    held_out: int = 0) -> ToxicityModel:
     """Fit on at most `rows` labelled documents (about 25 MB of text) outside the held-out fold."""
-    sample = labelled_sample(docs, labels, "toxic", folds, held_out, rows).toArrow().sort_by("doc_id")
-    return fit(sample[TEXT].to_pylist(), sample["_label"].to_numpy())
+    sample = labelled_sample(docs, labels, "toxic", folds, held_out, rows)
+    return fit_in_task(sample, lambda table: fit(table[TEXT].to_pylist(), table["_label"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from paysift.llm import class_model, language, line_quality, mixture, page_text, sketches, toxicity
 from paysift.llm.decontaminate import benchmark_passages
-from paysift.llm.documents import KEY
+from paysift.llm.documents import KEY, maybe_among
 from paysift.llm.repeated_text import remove_repeated_text
 from paysift.llm.similar_documents import prefix_depth, similar_documents
 from paysift.llm.suffix_array import common_prefixes, suffix_array
@@ -73,6 +73,13 @@ def test_near_duplicates_have_exactly_the_links_of_brute_force(spark):
     assert 1 - (1 - 0.8 ** depth) ** 16 >= 0.99 > 1 - (1 - 0.8 ** (depth + 1)) ** 16
 
 
+def test_the_bitmap_keeps_every_listed_row_and_drops_most_others(spark):
+    rows = spark.range(200_000).withColumn("more", F.col("id") * 2)
+    left = {r["id"] for r in maybe_among(rows, rows.where("id % 10 = 3").select("id"), "id").collect()}
+    assert {i for i in range(200_000) if i % 10 == 3} <= left and len(left) < 21_000
+    assert maybe_among(rows, rows.where("id < 0").select("id"), "id").isEmpty()
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 600, 1])
 def test_repeated_text_matches_brute_force(spark, shard_bytes):
     shared = words(30, 7)
