@@ -10,11 +10,18 @@ each row is sent to its own bucket and, as context, to the next one.  A window
 partitioned by (sender, bucket) then sees exactly the rows it needs; its size is
 bounded by a sender's activity in two windows, not by its history.  The price is one
 shuffle with a second copy of each counted row, which carries its key and time only.
+
+A sender can also burst inside one window, so that a single bucket is too much for a task.
+`velocity_counts_split` finds such senders by counting rows per bucket, and takes only
+their rows through a global sort, which cuts a bucket anywhere.
 """
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from paysift import rules
+from paysift.session import stored
+
+BURST_ROWS = 500_000
 
 
 def velocity_counts(df: DataFrame, key: str, time_col: str, tie_col: str,
@@ -56,23 +63,45 @@ def velocity_counts(df: DataFrame, key: str, time_col: str, tie_col: str,
 
 
 def velocity_count(silver: DataFrame, seconds: int = rules.VELOCITY_WINDOW_SECONDS,
-                   threshold: int = rules.VELOCITY_THRESHOLD, strategy: str = "buckets") -> DataFrame:
+                   threshold: int = rules.VELOCITY_THRESHOLD, strategy: str = "split") -> DataFrame:
     """Per Silver row, the sender's payments in the trailing window of event time, and the flag.
 
     event_time reads the timestamp text (offsets honoured, no offset meaning UTC);
     date-only or junk text gives null.  Ties at the same instant are broken by
-    transaction_id.  `strategy` "sorted" uses the global-sort form, for histories in
-    which one sender has very many payments inside a single window.
+    transaction_id.  `strategy` "split" spreads only senders that burst inside one window
+    by a global sort; "sorted" sorts all senders that way.
     """
     from paysift.functions.timeparse import event_time
     events = silver.select("transaction_id", "sender_upi_id",
                            event_time("timestamp").alias("event_time"))
-    count = velocity_counts_sorted if strategy == "sorted" else velocity_counts
+    count = velocity_counts_sorted if strategy == "sorted" else velocity_counts_split
     counted = count(events, "sender_upi_id", "event_time", "transaction_id", seconds)
     return counted.select("transaction_id", "sender_upi_id", "event_time", "velocity_count",
                           (F.col("velocity_count") >= threshold).alias("flagged"))
 
 
+def bursting_keys(df: DataFrame, key: str, time_col: str, seconds: int, burst_rows: int) -> DataFrame:
+    """The keys with more than `burst_rows` rows in one bucket of time; counts are combined before the shuffle."""
+    bucket = F.floor(F.unix_micros(F.col(time_col)) / (seconds * 1_000_000))
+    return (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+            .groupBy(key, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > burst_rows).select(key).distinct())
+
+
+def velocity_counts_split(df: DataFrame, key: str, time_col: str, tie_col: str,
+                          seconds: int = rules.VELOCITY_WINDOW_SECONDS, burst_rows: int = BURST_ROWS) -> DataFrame:
+    """The same counts as `velocity_counts`, with no task holding a whole burst.
+
+    `df` is written once, as it is read twice: to find the keys that burst, and to count.
+    """
+    rows = stored(df, "velocity-rows")
+    bursts = stored(bursting_keys(rows, key, time_col, seconds, burst_rows), "bursting-keys")
+    if bursts.isEmpty():
+        return velocity_counts(rows, key, time_col, tie_col, seconds)
+    return (velocity_counts(rows.join(bursts, key, "left_anti"), key, time_col, tie_col, seconds)
+            .unionByName(velocity_counts_sorted(rows.join(bursts, key, "left_semi"), key, time_col, tie_col, seconds)))
+
+
 def sender_burst_leaders(velocity: DataFrame, k: int = 20) -> DataFrame:
     """The k senders with the highest peak velocity, then most flagged rows, then by id."""
     g = (velocity.filter(F.col("velocity_count").isNotNull())

@@ -65,6 +65,19 @@ def test_history_velocity_matches_brute_force(spark, data_dir):
     assert (v.flagged.dropna() == (v.velocity_count.dropna() >= 5)).all()
 
 
+def test_a_burst_inside_one_window_is_split_and_counted_alike(spark):
+    rows = (spark.range(6000).select(
+        F.concat(F.lit("t"), F.col("id")).alias("transaction_id"),
+        F.when(F.col("id") % 50 == 0, F.concat(F.lit("calm"), F.col("id") % 7)).when(F.col("id") % 50 == 1, None)
+        .otherwise(F.lit("burst")).alias("sender_upi_id"),
+        F.when(F.col("id") % 90 != 3, F.timestamp_seconds(1_700_000_100 + F.pmod(F.xxhash64("id"), F.lit(400)))).alias("event_time")))
+    args = "sender_upi_id", "event_time", "transaction_id"
+    assert [r[0] for r in velocity.bursting_keys(rows, *args[:2], 300, 1000).collect()] == ["burst"]
+    split = velocity.velocity_counts_split(rows, *args, burst_rows=1000)
+    plain = velocity.velocity_counts(rows, *args)
+    assert split.count() == 6000 and split.exceptAll(plain.select(split.columns)).isEmpty()
+
+
 def test_row_index_is_gap_free_and_in_stored_order(spark, data_dir):
     import pyarrow.parquet as pq
     path = f"{data_dir}/sf0.01/card_history.parquet"
