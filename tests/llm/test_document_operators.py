@@ -235,6 +235,10 @@ def test_pages_lose_markup_and_repeated_blocks(spark):
     ('<article><p class="notice">skip <b>this</b><p>one<p class="notice">skip</article>', ["one"]),
     ('<div><p class="notice">skip</div>two<div class="cookie-notice">skip</div>', ["two"]),
     ('<ul><li class="ad">skip<ul><li>skip<li>skip</ul>skip<li>one<li class="ad">skip</ul><p>two', ["one", "two"]),
+    ('<article>story<section id="comments">skip</section><div class="comments-area">skip</div><ol class="comment-list"><li>skip</ol></article>', ["story"]),
+    ('<main><p>story</p><article class="comment even depth-1"><p>skip</p></article></main><article class="comment-body">skip</article>', ["story"]),
+    ('one<div class="site-footer">skip</div><div class="ad-slot">skip</div><div class="cookieBar">skip</div><div id="ad-300x250">skip</div>', ["one"]),
+    ('<div class="search-trees">one</div><div class="has-sidebar">two</div><div class="comments-open">three</div><p class="adder">four', ["one", "two", "three", "four"]),
     ('<div data-id="ad">one</div><div id="footer">skip</div><section class="related">skip</section>', ["one"]),
 ])
 def test_only_whole_names_mark_boilerplate_and_it_ends_where_html_ends_it(page, text):
