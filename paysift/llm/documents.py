@@ -27,6 +27,17 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias(KEY), F.struct("*").alias("_row"))
 
 
+def packed_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """As `packed`, but different texts under one id get a key each; repeated rows still share theirs."""
+    text = F.xxhash64("text")
+    shared = stored(spark, docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("_shared"))
+                    .agg(F.min(text).alias("_low"), F.max(text).alias("_high")).where("_low < _high").select("_shared"), "shared-ids")
+    if shared.isEmpty():
+        return packed(docs)
+    own = F.when(F.col("_shared").isNull(), F.col(KEY)).otherwise(F.xxhash64(KEY, "_row.text"))
+    return packed(docs).join(shared, F.col(KEY) == F.col("_shared"), "left").select(own.alias(KEY), "_row")
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A steady fold number of a document, from the CRC of its id written as text."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(-1)).cast("int")

@@ -81,7 +81,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated passages."""
     left = remove_repeated_text(spark, _documents(spark, folder))
-    return left.select(F.col(KEY).alias("doc_id"), (F.col("n_kept") + F.col("n_removed")).alias("n_bytes"),
+    return left.select("doc_id", (F.col("n_kept") + F.col("n_removed")).alias("n_bytes"),
                        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

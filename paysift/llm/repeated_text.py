@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysift.llm import hashing
-from paysift.llm.documents import KEY, TEXT, keyed, stored
+from paysift.llm.documents import KEY, TEXT, keyed, row_key, stored
 from paysift.llm.suffix_array import common_prefixes, suffix_array
 
 PLACE_BITS = np.uint64((1 << 21) - 1)
@@ -116,27 +116,40 @@ def _single_strings(width: int):
     return run
 
 
-def _without_spans(batches):
+def _whole_characters(data: bytes, a: int, b: int) -> tuple[int, int]:
+    """Widen a range of UTF-8 bytes to the characters that it touches."""
+    while a > 0 and data[a] & 0xC0 == 0x80:
+        a -= 1
+    while b < len(data) and data[b] & 0xC0 == 0x80:
+        b += 1
+    return a, b
+
+
+def _without_spans(whole_characters: bool):
     """Cut the covered bytes out of each text and count them."""
-    for batch in batches:
-        keys, texts, spans = (batch.column(i) for i in range(3))
-        rows = {"removed": [], "spans": [], "kept": []}
-        for text, cover in zip(texts, spans):
-            data = text.as_py().encode()
-            merged = []
-            for a, b in sorted((x["a"], x["b"]) for x in cover.as_py() or ()):
-                if merged and a <= merged[-1][1]:
-                    merged[-1][1] = max(b, merged[-1][1])
-                else:
-                    merged.append([a, b])
-            at = [0, *(x for pair in merged for x in pair), len(data)]
-            rows["removed"].append(sum(b - a for a, b in merged))
-            rows["spans"].append(len(merged))
-            rows["kept"].append(b"".join(data[a:b] for a, b in zip(at[::2], at[1::2])))
-        yield pa.RecordBatch.from_arrays(
-            [keys, pa.array([len(t) for t in rows["kept"]], pa.int64()), pa.array(rows["removed"], pa.int64()),
-             pa.array(rows["spans"], pa.int64()), pa.array(rows["kept"], pa.binary())],
-            [KEY, "n_kept", "n_removed", "n_spans", "kept"])
+    def run(batches):
+        for batch in batches:
+            keys, ids, texts, spans = batch.columns
+            rows = {"removed": [], "spans": [], "kept": []}
+            for text, cover in zip(texts, spans):
+                data = text.as_py().encode()
+                merged = []
+                for a, b in sorted((x["a"], x["b"]) for x in cover.as_py() or ()):
+                    if whole_characters:
+                        a, b = _whole_characters(data, a, b)
+                    if merged and a <= merged[-1][1]:
+                        merged[-1][1] = max(b, merged[-1][1])
+                    else:
+                        merged.append([a, b])
+                at = [0, *(x for pair in merged for x in pair), len(data)]
+                rows["removed"].append(sum(b - a for a, b in merged))
+                rows["spans"].append(len(merged))
+                rows["kept"].append(b"".join(data[a:b] for a, b in zip(at[::2], at[1::2])))
+            yield pa.RecordBatch.from_arrays(
+                [keys, ids, pa.array([len(t) for t in rows["kept"]], pa.int64()), pa.array(rows["removed"], pa.int64()),
+                 pa.array(rows["spans"], pa.int64()), pa.array(rows["kept"], pa.binary())],
+                [KEY, "doc_id", "n_kept", "n_removed", "n_spans", "kept"])
+    return run
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, width: int = 200, gram: int = 48,
@@ -174,8 +187,14 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, width: int = 200, gram:
             .groupBy(KEY).agg(F.collect_list("span").alias("spans")))
 
 
-def remove_repeated_text(spark: SparkSession, docs: DataFrame, width: int = 200, **options) -> DataFrame:
-    """One row per document: key, bytes kept and removed, removed stretches, and what is left."""
+def remove_repeated_text(spark: SparkSession, docs: DataFrame, width: int = 200, whole_characters: bool = False,
+                         **options) -> DataFrame:
+    """One row per document: key, id, bytes kept and removed, removed stretches, and what is left.
+
+    With `whole_characters`, a character that a cut would split is removed too.
+    """
     spans = repeated_spans(spark, docs, width, **options)
-    return (keyed(docs).join(spans, KEY, "left").select(KEY, TEXT, "spans")
-            .mapInArrow(_without_spans, f"{KEY} long, n_kept long, n_removed long, n_spans long, kept binary"))
+    texts = docs.select(row_key().alias(KEY), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias(TEXT))
+    return (texts.join(spans, KEY, "left").select(KEY, "doc_id", TEXT, "spans")
+            .mapInArrow(_without_spans(whole_characters),
+                        f"{KEY} long, doc_id long, n_kept long, n_removed long, n_spans long, kept binary"))

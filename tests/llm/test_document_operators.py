@@ -97,6 +97,19 @@ def test_repeated_text_matches_brute_force(spark, shard_bytes):
         assert found[key]["n_removed"] == cover.sum()
 
 
+def test_stages_keep_both_texts_of_one_id_and_replacement_characters(spark):
+    passage = "é" * 5 + words(60, 7)
+    # ü and ¼ end in the same byte, which so belongs to the passage
+    texts = ["a\ufffdb ü" + passage + "|one", "¼" + passage + "~other \ufffd", words(40, 3)]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (1, texts[1])]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "k", "z", "h", "c") for i, t in rows], SCHEMA)
+    apart = docs.withColumn("text", F.when(F.col("text") == texts[0], F.lit(words(50, 4))).otherwise(F.col("text")))
+    assert corpus_pipeline.drop_near_duplicates(spark, apart, "").count() == 3
+    cut = sorted(r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs.dropDuplicates(), "").collect())
+    assert cut == sorted(["a\ufffdb |one", "~other \ufffd", texts[2]])
+    assert {r["doc_id"] for r in remove_repeated_text(spark, docs).collect()} == {1, None}
+
+
 def test_benchmark_passages_are_found_and_short_quotes_are_not(spark):
     items = [words(n, 200 + n) for n in (12, 40, 41)] + ["too short", None]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
