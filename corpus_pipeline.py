@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from paysift import session
 from paysift.llm import toxicity
 from paysift.llm.decontaminate import benchmark_passages
-from paysift.llm.documents import KEY, TEXT, packed, score_texts, stored
+from paysift.llm.documents import KEY, TEXT, packed_texts, score_texts, stored
 from paysift.llm.mixture import mixed_documents
 from paysift.llm.repeated_text import remove_repeated_text
 from paysift.llm.similar_documents import similar_documents
@@ -27,10 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of repeated rows."""
+    """Keep one document of each group of near duplicates, and one of repeated rows.
+
+    Different texts under one id are documents of their own.
+    """
     session.prepare(spark)
-    kept = similar_documents(spark, docs).where("stays").select(KEY)
-    return packed(docs).join(kept, KEY).dropDuplicates([KEY]).select("_row.*")
+    rows = packed_texts(spark, docs)
+    kept = similar_documents(spark, _texts(rows)).where("stays").select(KEY)
+    return rows.join(kept, KEY).dropDuplicates([KEY]).select("_row.*")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(KEY).alias("doc_id"), "_row.text")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,18 +47,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that a cut would split goes with the passage.
     """
     session.prepare(spark)
-    left = remove_repeated_text(spark, docs).where("n_removed > 0").dropDuplicates([KEY])
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    rows = packed_texts(spark, docs)
+    left = remove_repeated_text(spark, _texts(rows), whole_characters=True).where("n_removed > 0").dropDuplicates([KEY])
+    whole = F.col("kept").cast("string")
     cut = F.col("_row").withField("text", whole).withField("n_chars", F.length(whole).cast("long"))
-    return (packed(docs).join(left.select(KEY, "kept"), KEY, "left")
+    return (rows.join(left.select(KEY, "kept"), KEY, "left")
             .select(F.when(F.col("kept").isNull(), F.col("_row")).otherwise(cut).alias("_row")).select("_row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     session.prepare(spark)
-    leaks = stored(spark, benchmark_passages(spark, docs, read_table(spark, sf_dir, "benchmark")).select(KEY).distinct(), "leaks")
-    return packed(docs).join(leaks, KEY, "left_anti").select("_row.*")
+    rows = packed_texts(spark, docs)
+    leaks = stored(spark, benchmark_passages(spark, _texts(rows), read_table(spark, sf_dir, "benchmark")).select(KEY).distinct(), "leaks")
+    return rows.join(leaks, KEY, "left_anti").select("_row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
