@@ -10,7 +10,7 @@ the session's checkpoint folder and return what they read back.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paysift import session
-from paysift.operators import dedup, gold, quality, reports, risk, silver as silver_ops, velocity
+from paysift.operators import dedup, gold, quality, reports, risk, settlement, silver as silver_ops, velocity
 from paysift.operators.enrich import enrich_bank as _enrich_bank, enrich_merchant as _enrich_merchant, \
     known_banks_only as _known_banks_only
 from paysift.plans import lake_jobs
@@ -142,6 +142,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_arrivals(_bronze(spark, folder))
 
 
+def bank_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """What each bank owes or is owed per day, over successful rupee payments."""
+    return settlement.bank_settlement(silver_of(spark, folder, settlement.SETTLEMENT_COLUMNS), tables.read_dim_bank(spark, folder))
+
+
 def velocity_count(spark: SparkSession, folder: str) -> DataFrame:
     return velocity.velocity_count(silver_of(spark, folder, ["transaction_id", "sender_upi_id", "timestamp"]))
 

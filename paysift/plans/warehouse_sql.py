@@ -403,4 +403,17 @@ SENDER_BURST_LEADERS_SQL = VELOCITY_COUNT_SQL.replace(
     "       CAST(count(*) AS BIGINT) AS transactions\n"
     "FROM counted GROUP BY sender_upi_id QUALIFY rank <= 20\n")
 
-
+BANK_SETTLEMENT_SQL = _with_silver("""
+SELECT day AS settlement_date, bank AS bank_code, CAST(sum(paid) AS DOUBLE) / 100 AS paid_inr,
+       CAST(sum(received) AS DOUBLE) / 100 AS received_inr, CAST(sum(received) - sum(paid) AS DOUBLE) / 100 AS net_inr
+FROM (
+  SELECT s.transaction_date AS day, b.bank_code AS bank, CAST(round(s.amount * 100) AS HUGEINT) AS paid, 0 AS received
+  FROM silver s LEFT JOIN dim_bank b ON s.sender_bank_code = b.bank_code
+  WHERE s.status = 'success' AND s.currency = 'INR'
+  UNION ALL
+  SELECT s.transaction_date, h.bank_code, 0, CAST(round(s.amount * 100) AS HUGEINT)
+  FROM silver s LEFT JOIN (SELECT upi_handle, min(bank_code) AS bank_code FROM dim_bank GROUP BY 1) h
+    ON contains(s.merchant_upi_id, '@') AND h.upi_handle = '@' || split_part(s.merchant_upi_id, '@', -1)
+  WHERE s.status = 'success' AND s.currency = 'INR')
+GROUP BY 1, 2
+""")
