@@ -161,7 +161,7 @@ def _assign(spark: SparkSession, texts: DataFrame, top: np.ndarray, of: np.ndarr
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.add.reduceat(n, at)), pa.array(best.astype(np.int32))],
                                                  ["word", "n", "class"])
 
-    places = (texts.mapInArrow(around, "word long, place int, n long").repartition("word")
+    places = (texts.mapInArrow(around, "word long, place int, n long")
               .groupBy("word", "place").agg(F.sum("n").alias("n"))
               .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("places")))
     return stored(spark, places.mapInArrow(choose, "word long, n long, class int"), "vocabulary")

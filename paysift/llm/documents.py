@@ -3,7 +3,7 @@
 import pickle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from paysift.session import work_folder
@@ -51,16 +51,23 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,
-                    rows: int) -> DataFrame:
+                    rows: int, even: bool = False) -> DataFrame:
     """At most `rows` labelled documents outside the held-out fold, picked by a hash of the id.
 
-    Only ids and labels are ranked; the texts of the picked rows are found with a broadcast
-    of at most `rows` ids.
+    With `even`, every label gets its turn before any gets another, up to 1,000 documents a
+    label, so rare labels are in the sample too.  Only ids and labels are ranked; the texts
+    of the picked rows are found with a broadcast of at most `rows` ids.
     """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     picked = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .where(fold("doc_id", folds) != held_out)
-              .groupBy("doc_id").agg(F.max(F.col(label)).alias("_label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+              .groupBy("doc_id").agg(F.max(F.col(label)).alias("_label")))
+    if even:
+        # Spark cuts each label to its first 1,000 rows before it shuffles them
+        turn = F.row_number().over(Window.partitionBy("_label").orderBy(*order))
+        picked = picked.withColumn("_turn", turn).where("_turn <= 1000")
+        order = [F.col("_turn"), *order]
+    picked = picked.orderBy(*order).limit(rows).select("doc_id", "_label")
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias(TEXT))
             .join(F.broadcast(picked), "doc_id").select("doc_id", TEXT, "_label"))
 

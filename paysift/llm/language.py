@@ -161,8 +161,8 @@ def fit(texts: list[str], languages: list[str], hidden: int = 6, steps: int = 50
 
 
 def train_language(docs: DataFrame, rows: int = 3_000, folds: int = 4, held_out: int = 2) -> LanguageModel:
-    """Fit on at most `rows` documents with a known language outside the held-out fold."""
-    sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", folds, held_out, rows).toArrow().sort_by("doc_id")
+    """Fit on at most `rows` documents with a known language outside the held-out fold, dealt evenly over the languages."""
+    sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", folds, held_out, rows, even=True).toArrow().sort_by("doc_id")
     return fit(sample[TEXT].to_pylist(), sample["_label"].to_pylist())
 
 

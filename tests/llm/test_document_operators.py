@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from paysift.llm import class_model, language, line_quality, mixture, page_text, sketches, toxicity
 from paysift.llm.decontaminate import benchmark_passages
-from paysift.llm.documents import KEY, maybe_among
+from paysift.llm.documents import KEY, labelled_sample, maybe_among
 from paysift.llm.repeated_text import remove_repeated_text
 from paysift.llm.similar_documents import prefix_depth, similar_documents
 from paysift.llm.suffix_array import common_prefixes, suffix_array
@@ -206,6 +206,14 @@ def test_quality_and_language_learn_made_up_labels():
     assert named.score(pa.array([good[70].replace("w", "sch"), good[71]]))[0].tolist() == ["de", "en"]
 
 
+def test_an_even_sample_holds_rare_labels(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"),
+                                    F.when(F.col("id") % 2500 == 7, "rare").otherwise("common").alias("lang"))
+    sample = labelled_sample(docs, docs, "lang", 4, 9, 40, even=True)
+    assert {r["_label"]: r["count"] for r in sample.groupBy("_label").count().collect()} == {"rare": 2, "common": 38}
+    assert "WindowGroupLimit" in sample._jdf.queryExecution().executedPlan().toString()
+
+
 def test_class_model_counts_and_beats_the_base(spark):
     texts = [" ".join(random.Random(i).choice(("red", "blue") if j % 2 else ("cat", "dog")) for j in range(60)) for i in range(40)]
     docs = table(spark, texts + ["Cat zebra", None])
