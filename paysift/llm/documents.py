@@ -63,9 +63,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
               .where(fold("doc_id", folds) != held_out)
               .groupBy("doc_id").agg(F.max(F.col(label)).alias("_label")))
     if even:
-        # Spark cuts each label to its first 1,000 rows before it shuffles them
-        turn = F.row_number().over(Window.partitionBy("_label").orderBy(*order))
-        picked = picked.withColumn("_turn", turn).where("_turn <= 1000")
+        # first within 64 parts of each label, so that no task ranks more than 64,000 rows of a common one
+        part = F.pmod(F.hash("doc_id"), F.lit(64))
+        for by in (["_label", part], ["_label"]):
+            turn = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+            picked = picked.withColumn("_turn", turn).where("_turn <= 1000")
         order = [F.col("_turn"), *order]
     picked = picked.orderBy(*order).limit(rows).select("doc_id", "_label")
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias(TEXT))
