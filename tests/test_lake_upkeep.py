@@ -29,6 +29,14 @@ class Stopped(Exception):
     pass
 
 
+def test_bronze_is_stored_compressed_and_read_back_whole(spark, tmp_path):
+    payments = made_up(spark, 3000)
+    lake.write_bronze(payments, f"{tmp_path}/bronze", "one")
+    files = list((tmp_path / "bronze").glob("load=*/**/part-*"))
+    assert files and sum(f.stat().st_size for f in files) < payments.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] / 5
+    assert rows(lake.scan_bronze(spark, f"{tmp_path}/bronze")) == rows(payments.select(*lake.BRONZE_COLUMNS))
+
+
 @pytest.mark.parametrize("stop_in", ["replace_folders", "_publish", None])
 def test_small_files_are_merged_without_losing_or_doubling_a_row(spark, tmp_path, monkeypatch, stop_in):
     path = f"{tmp_path}/bronze"
