@@ -52,6 +52,13 @@ def test_any_order_of_landings_gives_the_replayed_lake(spark, folder, replayed,
     assert_same_lake(spark, root, replayed)
 
 
+def test_payments_are_judged_without_moving_their_bodies(spark, folder, tmp_path, monkeypatch):
+    counted, real = [], landing.velocity_counts
+    monkeypatch.setattr(landing, "velocity_counts", lambda df, *args, **kwargs: counted.append(df.columns) or real(df, *args, **kwargs))
+    landing.land(spark, ingest._messages(spark, folder).limit(50), str(tmp_path), "1")
+    assert len(counted) == 1 and not {"body", "city", "merchant_upi_id"} & set(counted[0])
+
+
 def test_a_landing_stopped_midway_is_put_right_by_repeating_it(spark, folder, replayed, tmp_path, monkeypatch):
     msgs, root = ingest._messages(spark, folder), str(tmp_path)
     landing.land(spark, msgs.filter("batch_id % 2 = 0"), root, "1")
