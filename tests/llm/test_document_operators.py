@@ -248,6 +248,21 @@ def test_pages_lose_markup_and_repeated_blocks(spark):
     assert sorted(got) == sorted([(i, words(40, i)) for i in range(8)] + [(20, "A & B\n\none two\n\nthree"), (21, ""), (22, ""), (22, "")])
 
 
+def test_page_texts_do_not_depend_on_how_a_host_is_dealt(spark):
+    # made-up pages: a notice on every page, one on 1 in 12, one on 1 in 60, one in most articles, and copies of a text
+    notices = {1: words(12, 901), 12: words(12, 902), 60: words(12, 903)}
+    rows = []
+    for i in range(240):
+        body = "".join(f"<p>{t}</p>" for k, t in notices.items() if i % k == 0)
+        own = words(40, 7 if i % 5 == 0 else i)
+        rows.append((i, "http://big.example/", f"<article><p>{own}</p><p>{words(12, 904 + (i % 10 == 0))}</p></article>" if i % 4 else f"<p>{own}</p>{body}"))
+    rows += [(i, "http://small.example/", f"<p>{words(40, i)}</p><p>{notices[1]}</p>") for i in range(300, 304)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole, dealt = ({r["page_id"]: r["text"] for r in page_text.page_texts(spark, pages, size).collect()} for size in (1 << 30, 5000))
+    assert whole == dealt and len(whole) == 244
+    assert whole[12] == words(40, 12) and whole[60] == f"{words(40, 7)}\n\n{notices[60]}" and whole[1] == words(40, 1)
+
+
 @pytest.mark.parametrize("page, text", [
     ('<body class="home no-sidebar"><p>all of it</p></body>', ["all of it"]),
     ('<body class="sidebar"><p>all of it</p></body>', ["all of it"]),
