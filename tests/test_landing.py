@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paysift.operators import ingest as ops
 from paysift.plans import ingest
 from paysift.schemas import MESSAGE_SCHEMA
-from paysift.sources import lake
+from paysift.sources import lake, messages
 from paysift.streaming import landing
 
 START = dt.datetime(2024, 3, 1, 23, 58)
@@ -120,3 +120,12 @@ def test_mended_dead_letters_take_their_place_and_old_verdicts_stay(spark, tmp_p
 def test_the_stream_continues_from_its_checkpoint_and_keeps_every_store_whole(spark, folder, replayed):
     paths = ingest.run_stream(spark, folder, stop_at="2024-07-01 00:00:00")
     assert_same_lake(spark, paths.lake_root, replayed)
+
+
+def test_message_files_follow_the_order_of_arrival(spark, tmp_path):
+    made_up = [(i, i // 9, START + dt.timedelta(hours=i * 37 % 400), "normal", f"{i:050d}") for i in range(400)]
+    messages.spool_messages(spark.createDataFrame(made_up, MESSAGE_SCHEMA).repartition(4), str(tmp_path / "spool"), ["2024-03-09 00:00:00"], file_bytes=4000)
+    spooled = spark.read.schema(MESSAGE_SCHEMA).parquet(str(tmp_path / "spool"))
+    spans = sorted(spooled.groupBy("_metadata.file_path").agg(F.min("received_at").alias("a"), F.max("received_at").alias("z")).select("a", "z").collect())
+    assert spooled.count() == 400 and len(spans) >= 4
+    assert all(before["z"] < after["a"] for before, after in zip(spans, spans[1:]))
