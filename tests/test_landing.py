@@ -129,3 +129,27 @@ def test_message_files_follow_the_order_of_arrival(spark, tmp_path):
     spans = sorted(spooled.groupBy("_metadata.file_path").agg(F.min("received_at").alias("a"), F.max("received_at").alias("z")).select("a", "z").collect())
     assert spooled.count() == 400 and len(spans) >= 4
     assert all(before["z"] < after["a"] for before, after in zip(spans, spans[1:]))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bodies_are_not_shuffled_to_meet_their_counts(spark):
+    made_up = [(f"d{i}", f"p{i}" if i % 9 else None, i % 9 > 1, i % 4 + 1 if i % 9 > 1 else None, f"{i:0200d}") for i in range(900)]
+    rows = spark.createDataFrame(made_up, "delivery string, payment string, is_first boolean, velocity_count long, body string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = ops.with_counts(rows.select("delivery", "payment", "body"), rows.drop("body"))
+        assert "hashpartitioning" not in plan_of(counted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(counted.select(*rows.columns).collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_a_replay_that_writes_gives_the_routes_of_the_plain_one(spark, folder):
+    msgs = ingest._messages(spark, folder)
+    msgs = msgs.unionByName(msgs.limit(50))
+    key = lambda r: str(r)
+    assert sorted(ops.routes(landing.replay(msgs)).collect(), key=key) == sorted(ops.routes(ops.route_deliveries(msgs)).collect(), key=key)
