@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from paysift.operators.dedup import keep_first_copy_in_place
 from paysift.operators.gold import GOLD_BUILDERS, GOLD_METRICS
 from paysift.operators.silver import bronze_to_silver
+from paysift.session import lookup
 from paysift.sources import lake
 
 
@@ -26,18 +28,25 @@ def _silver_totals(spark: SparkSession, silver_path: str) -> tuple[int, int]:
     return int(r["n"]), int(r["f"])
 
 
+def _ids_held(spark: SparkSession, bronze: DataFrame, silver_path: str) -> DataFrame:
+    """The transaction ids of `bronze` that Silver holds."""
+    key, held = F.xxhash64("transaction_id").alias("_key"), lake.scan_silver(spark, silver_path).select("transaction_id")
+    again = lookup(held.select(key).join(bronze.select(key), "_key", "left_semi").distinct(), "keys-in-silver")
+    return lookup(held.withColumn("_key", key).join(again, "_key", "left_semi").select("transaction_id").distinct(), "ids-in-silver")
+
+
 def merge_into_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
                       processed_at: Column | None = None) -> SilverRunReport:
     """Append the Silver rows of `bronze` whose transaction_id Silver does not hold yet.
 
     Existing Silver files are never rewritten, so reruns and incremental loads add
-    nothing twice.  The anti-join reads only Silver's transaction_id column.  The
+    nothing twice.  Only hashes of transaction ids are compared with all of Silver; the ids
+    found there are then looked up in full, and whole rows move once, to their folders.  The
     report's counts come from aggregate scans that read one or two columns.
     """
     before_rows, before_fraud = _silver_totals(spark, silver_path)
-    candidates = bronze_to_silver(bronze, processed_at)
-    existing = lake.scan_silver(spark, silver_path).select("transaction_id")
-    fresh = candidates.join(existing, "transaction_id", "left_anti")
+    candidates = bronze_to_silver(bronze, processed_at, keep=keep_first_copy_in_place)
+    fresh = candidates.join(_ids_held(spark, bronze, silver_path), "transaction_id", "left_anti") if before_rows else candidates
     lake.write_silver(fresh, silver_path, mode="append")
     after_rows, after_fraud = _silver_totals(spark, silver_path)
     bronze_rows = bronze.select("year").agg(F.count(F.lit(1))).first()[0]

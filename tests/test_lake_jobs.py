@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from paysift import session
+from paysift.operators import dedup
 from paysift.plans import lake_jobs
+from paysift.schemas import BRONZE_SCHEMA
 from paysift.sources import lake, tables
 
 
@@ -57,3 +59,13 @@ def test_registered_tables_read_every_stored_row(spark, data_dir):
     assert all(out[("gold", m)].partition_columns == [] for m in
                ["daily_gmv", "bank_performance", "fraud_summary", "upi_market_share", "amount_distribution"])
     assert spark.sql("SHOW TABLES IN gold").count() == 5
+
+
+def test_only_transactions_with_several_copies_are_shuffled(spark):
+    made_up = [{"transaction_id": f"t{i if i < 90 else i % 7}", "timestamp": f"2024-01-0{1 + i % 5}", "amount": float(i % 3), "year": 2024} for i in range(120)]
+    payments = spark.createDataFrame(made_up, BRONZE_SCHEMA)
+    once, again = dedup.split_repeated(payments, "transaction_id")
+    assert once.count() == 83 and again.count() == 37
+    assert "hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
+    both = [sorted(map(str, f(payments).collect())) for f in (dedup.keep_first_copy_in_place, dedup.keep_first_copy)]
+    assert both[0] == both[1] and len(both[0]) == 90
