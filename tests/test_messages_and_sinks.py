@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def test_decode_types_follow_json_types(spark, folder):
         assert r.transaction_id == (tid if isinstance(tid, str) else None)
 
 
+def test_payment_fields_leave_a_body_in_one_pass(spark, folder):
+    for view in (ingest.decode_messages, ingest.validate_events):
+        plan = view(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert "variant_get" in plan
+        assert not re.search(r"variant_get\([^()]*, \$\.", plan)
+
+
 def test_reject_summary_adds_up(spark, folder):
     summary = ingest.reject_summary(spark, folder).collect()
     total = spark.read.parquet(f"{folder}/upi_messages.parquet").dropDuplicates().count()
