@@ -59,6 +59,17 @@ def test_payments_are_judged_without_moving_their_bodies(spark, folder, tmp_path
     assert len(counted) == 1 and not {"body", "city", "merchant_upi_id"} & set(counted[0])
 
 
+def test_only_payments_with_several_copies_are_compared(spark, tmp_path, monkeypatch):
+    compared, real = [], landing.lookup
+    monkeypatch.setattr(landing, "lookup", lambda df, name: compared.append((name, df.count())) or real(df, name))
+    first = [payment(i, 60 * i, f"t{i % 8}", f"user{i}@sbi") for i in range(10)]
+    landing.land(spark, spark.createDataFrame(first, MESSAGE_SCHEMA), str(tmp_path), "1")
+    landing.land(spark, spark.createDataFrame([payment(20, 30, "t7"), payment(21, 0, "new")], MESSAGE_SCHEMA), str(tmp_path), "2")
+    assert [n for name, n in compared if name == "several-copies"] == [2, 1]
+    routes = {r["message_id"]: r["route"] for r in landing.read_deliveries(spark, str(tmp_path)).collect()}
+    assert {m for m, route in routes.items() if route == "duplicate"} == {7, 8, 9} and len(routes) == 12
+
+
 def test_a_landing_stopped_midway_is_put_right_by_repeating_it(spark, folder, replayed, tmp_path, monkeypatch):
     msgs, root = ingest._messages(spark, folder), str(tmp_path)
     landing.land(spark, msgs.filter("batch_id % 2 = 0"), root, "1")
